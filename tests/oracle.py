@@ -1,5 +1,6 @@
 """Comparison of a Spark result with a DuckDB statement over the same Parquet tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -34,6 +35,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "is_nan") and not isinstance(v, float):
         return float(v)
     return v
