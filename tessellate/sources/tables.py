@@ -19,3 +19,23 @@ def register_views(spark: SparkSession, base_dir: str, names) -> None:
     """Expose tables as temporary views for SQL reporting."""
     for name in names:
         scan_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one file rather than a folder of part files."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isFile()
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``path``: a folder that files land in, or a single
+    file, which is read through its folder with a file-name filter."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
