@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_bucket
+from tessellate.operators.relational import spread_groups
 
 LAMBDA = 0.2
 DECAY_RATE = 1e-3 / 3.0
@@ -261,8 +262,10 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
     runs["block"] = np.arange(len(runs)) % max(1, run_blocks)
     spec = runs.to_dict("records")
     cols = ["x", "label"] if kind == "logistic" else ["a", "q"]
+    blocks = max(1, run_blocks)
     staged = (rows.select(id_col, *cols, shard_of(seed, n_shards, id_col).alias("shard"))
-                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(1, run_blocks) - 1)))))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    staged = spread_groups(staged, ["shard", "block"], n_shards * blocks)
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         shard, block = int(pdf["shard"].iloc[0]), int(pdf["block"].iloc[0])
@@ -290,6 +293,8 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
                                           "avg_params", "corrected"])
 
     per_shard = staged.groupBy("shard", "block").applyInPandas(fn, RESULT_SCHEMA)
+    if n_shards == 1:
+        return per_shard.drop("shard")
     return average_shards(per_shard)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_uniform
+from tessellate.operators.relational import spread_groups, spread_rows
 
 HIDDEN = (128, 128)
 LAYERS = ("w1", "b1", "w2", "b2", "w3", "b3")
@@ -169,6 +170,7 @@ def train_networks(memory: DataFrame, n_updates: int = 1000, n_actions: int = 2,
     sizes = memory.groupBy("agent_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > warmup)
     rows = memory.join(sizes.select("agent_id"), "agent_id", "left_semi").select(
         "agent_id", "obs", "action", "reward", "next_obs", "done")
+    rows = spread_groups(rows, ["agent_id"], sizes.count())
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return train_agent(pdf, n_updates, n_actions, seed)
@@ -210,7 +212,7 @@ def apply_networks(rows: DataFrame, networks: DataFrame, fn_rows, schema: str,
             for pdf in batches:
                 yield fn_rows(pdf, shared.value)
 
-        part = rows.where(F.col("agent_id").isin(group)).mapInPandas(run, schema)
+        part = spread_rows(rows.where(F.col("agent_id").isin(group))).mapInPandas(run, schema)
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], schema)

@@ -145,3 +145,24 @@ def stack_runs(frames: dict[str, DataFrame], label: str = "run") -> DataFrame:
         f = frame.withColumn(label, F.lit(name))
         out = f if out is None else out.unionByName(f)
     return out
+
+
+def spread_groups(df: DataFrame, keys, n_groups: int, max_partitions: int = 4096) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` into about one partition per group before
+    compute-heavy per-group work (a pandas function per group). The later
+    ``groupBy`` on the same keys reuses this partitioning, and adaptive execution
+    does not merge an explicit partition count, so groups whose input is small but
+    whose work is large still run in parallel."""
+    n = max(1, min(int(n_groups), max_partitions))
+    return df.repartitionByRange(n, *_cols(keys))
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """At least ``min_partitions`` (default: the cluster's parallelism) partitions
+    for compute-heavy per-batch work over a small input; larger inputs keep their
+    partitioning."""
+    sc = df.sparkSession.sparkContext
+    want = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_bucket, seeded_uniform
+from tessellate.operators.relational import spread_groups
 
 ORDER = ["logged_at", "episode_id", "step"]
 ALPHA = 0.1
@@ -268,7 +269,9 @@ def sweep_tables(rows: DataFrame, sweeps: int = 50, sarsa: bool = False, alpha:
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return sweep_agent(pdf, sweeps, sarsa, alpha, gamma, n_actions)
 
-    return model.groupBy("agent_id").applyInPandas(fn, "agent_id bigint, state int, action int, q double")
+    n_agents = model.select("agent_id").distinct().count()
+    return (spread_groups(model, ["agent_id"], n_agents).groupBy("agent_id")
+            .applyInPandas(fn, "agent_id bigint, state int, action int, q double"))
 
 
 # ---------------------------------------------------------------- policies
