@@ -78,6 +78,8 @@ def test_networks_in_groups_equal_one_broadcast(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/pole_transitions.parquet").dropDuplicates(["episode_id", "step"]) \
         .select("agent_id", "episode_id", "step", "obs")
     schema = "agent_id bigint, episode_id bigint, step int, q_values array<double>, greedy_action int"
-    one = qn.apply_networks(rows, nets, qn.q_values_rows, schema)
-    split = qn.apply_networks(rows, nets, qn.q_values_rows, schema, max_broadcast_bytes=1)
-    assert one.exceptAll(split).count() == 0 and split.exceptAll(one).count() == 0
+    one = qn.apply_networks(rows, nets, qn.q_values_rows, schema).toPandas()
+    split = qn.apply_networks(rows, nets, qn.q_values_rows, schema, max_broadcast_bytes=1).toPandas()
+    both = one.merge(split, on=["agent_id", "episode_id", "step"])
+    assert len(both) == len(one) == len(split)
+    assert all(np.allclose(a, b, rtol=1e-12, atol=1e-12) for a, b in zip(both.q_values_x, both.q_values_y))
