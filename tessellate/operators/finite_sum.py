@@ -258,8 +258,10 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
     the last epoch)."""
     n = rows.count()
     n_shards = n_shards or default_shards(n)
-    runs = runs.reset_index(drop=True)
-    runs["block"] = np.arange(len(runs)) % max(1, run_blocks)
+    # contiguous slices of the runs ordered by method and step, so that a block
+    # mostly follows a single method
+    runs = runs.sort_values(["method", "step", "run"]).reset_index(drop=True)
+    runs["block"] = np.arange(len(runs)) * max(1, run_blocks) // max(1, len(runs))
     spec = runs.to_dict("records")
     cols = ["x", "label"] if kind == "logistic" else ["a", "q"]
     blocks = max(1, run_blocks)

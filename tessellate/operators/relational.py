@@ -147,13 +147,15 @@ def stack_runs(frames: dict[str, DataFrame], label: str = "run") -> DataFrame:
     return out
 
 
-def spread_groups(df: DataFrame, keys, n_groups: int, max_partitions: int = 4096) -> DataFrame:
-    """Range-partition ``df`` on ``keys`` into about one partition per group before
-    compute-heavy per-group work (a pandas function per group). The later
-    ``groupBy`` on the same keys reuses this partitioning, and adaptive execution
-    does not merge an explicit partition count, so groups whose input is small but
-    whose work is large still run in parallel."""
-    n = max(1, min(int(n_groups), max_partitions))
+def spread_groups(df: DataFrame, keys, n_groups: int, per_core: int = 4) -> DataFrame:
+    """Range-partition ``df`` on ``keys`` before compute-heavy per-group work (a
+    pandas function per group): one partition per group, up to ``per_core`` times
+    the cluster's parallelism. The later ``groupBy`` on the same keys reuses this
+    partitioning, and adaptive execution does not merge an explicit partition
+    count, so groups whose input is small but whose work is large still run in
+    parallel, without paying task overhead per tiny group."""
+    cap = per_core * df.sparkSession.sparkContext.defaultParallelism
+    n = max(1, min(int(n_groups), cap))
     return df.repartitionByRange(n, *_cols(keys))
 
 

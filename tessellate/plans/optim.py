@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_uniform
 from tessellate.operators import finite_sum as fs
-from tessellate.session import cut_lineage
+from tessellate.operators.selection import with_position
 from tessellate.sources import scan_table
 
 LAMBDA = fs.LAMBDA
@@ -71,23 +71,6 @@ def quadratic_minimizer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- visit orders
 
-def with_position(df: DataFrame, order_cols: list[str], out: str = "position") -> DataFrame:
-    """Consecutive 1-based positions in a global order without a single-task
-    window: a range-partitioned sort, per-partition counts (one row per partition
-    reaches the driver) and offsets added to each row's index in its partition."""
-    ordered = cut_lineage(df.orderBy(*order_cols).withColumn("_pid", F.spark_partition_id())
-                            .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = sorted((r["_pid"], r["count"]) for r in ordered.groupBy("_pid").count().collect())
-    offsets, acc = [], 0
-    for pid, c in counts:
-        offsets.append((pid, acc))
-        acc += c
-    offs = ordered.sparkSession.createDataFrame(offsets, "_pid int, _offset bigint")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (ordered.join(F.broadcast(offs), "_pid")
-                   .withColumn(out, F.col("_offset") + local + 1).drop("_pid", "_mid", "_offset"))
-
-
 def visit_order(rows: DataFrame, id_col: str, scheme: str, epochs: int, seed: int, step="decay") -> DataFrame:
     """(epoch, position, id, step_size) for ``epochs`` epochs of ``scheme``."""
     spark = rows.sparkSession
@@ -191,8 +174,9 @@ def logistic_optimizer_study(spark: SparkSession, base_dir: str, steps=LOGISTIC_
     """Four methods x step sizes x replicates on the logistic sample: per epoch the
     squared distance of the averaged iterate to the exact optimum, in dB (the
     de-biased method's last epoch uses its corrected average)."""
+    n_runs = len(fs.METHODS) * len(steps) * replicates
     out = _trained(spark, base_dir, "logistic", list(fs.METHODS), list(steps), replicates, epochs, seed, shards,
-                   run_blocks=4)
+                   run_blocks=min(n_runs, 16))
     beta, _ = logistic_optimum(spark, base_dir)
     best = F.coalesce(F.col("corrected"), F.col("avg_params"))
     return out.select("method", F.col("step").cast("double").alias("step_size"), F.col("run").alias("replicate"),
