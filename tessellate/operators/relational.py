@@ -84,11 +84,21 @@ def top_by_any(df: DataFrame, keys, orders: Sequence[Column | str]) -> DataFrame
     return out.where(cond).drop(*[f"_rank{i}" for i in range(len(orders))])
 
 
+def _with_group_value(df: DataFrame, keys, agg: Column, alias: str) -> DataFrame:
+    """Adds one aggregate per group to every row: a partial aggregate (one row per
+    group) joined back on the keys, NULL keys forming their own group as in a window
+    partition. Unlike a window, no task has to hold a whole group."""
+    keys = _cols(keys)
+    per_group = df.groupBy(*keys).agg(agg.alias(alias))
+    renamed = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], alias)
+    cond = [df[k].eqNullSafe(renamed[f"_g_{k}"]) for k in keys]
+    return df.join(renamed, cond, "inner").drop(*[f"_g_{k}" for k in keys])
+
+
 def rows_at_group_max(df: DataFrame, keys, value: str, alias: str | None = None) -> DataFrame:
     """Rows whose ``value`` equals the group's maximum; a group of NULLs gives none."""
     alias = alias or f"max_{value}"
-    w = Window.partitionBy(*_cols(keys))
-    return df.withColumn(alias, F.max(value).over(w)).where(F.col(value) == F.col(alias))
+    return _with_group_value(df, keys, F.max(value), alias).where(F.col(value) == F.col(alias))
 
 
 def group_max_semi_join(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -100,10 +110,8 @@ def group_max_semi_join(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def share_of_group(df: DataFrame, keys, value: str, total_alias: str, ratio_alias: str) -> DataFrame:
     """``value`` over the group sum as a fraction, with the sum beside it."""
-    w = Window.partitionBy(*_cols(keys))
-    return (df.withColumn(total_alias, F.sum(value).over(w))
-              .withColumn(ratio_alias, F.try_divide(F.col(value).cast("double"),
-                                                    F.col(total_alias).cast("double"))))
+    out = _with_group_value(df, keys, F.sum(value), total_alias)
+    return out.withColumn(ratio_alias, F.try_divide(F.col(value).cast("double"), F.col(total_alias).cast("double")))
 
 
 def value_counts(df: DataFrame, col: str, alias: str, count_nulls: bool = True) -> DataFrame:

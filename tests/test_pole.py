@@ -83,3 +83,12 @@ def test_networks_in_groups_equal_one_broadcast(spark, sf01):
     both = one.merge(split, on=["agent_id", "episode_id", "step"])
     assert len(both) == len(one) == len(split)
     assert all(np.allclose(a, b, rtol=1e-12, atol=1e-12) for a, b in zip(both.q_values_x, both.q_values_y))
+
+
+def test_memory_cut_spans_hours(spark):
+    # made-up log: one agent, 50 rows over five hours, capacity 12
+    rows = [(7, i // 10, i % 10, f"2021-03-01 {i // 10:02d}:{i % 10:02d}:00") for i in range(50)]
+    df = spark.createDataFrame(rows, "agent_id long, episode_id long, step int, ts string").withColumn(
+        "logged_at", F.to_timestamp("ts"))
+    got = sorted((r.episode_id, r.step) for r in qn.replay_memory(df, capacity=12).collect())
+    assert got == sorted((i // 10, i % 10) for i in range(38, 50))
