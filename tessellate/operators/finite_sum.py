@@ -97,24 +97,29 @@ def logistic_objective(points: DataFrame, beta, lam: float = LAMBDA) -> tuple[fl
 
 def ridge_logistic_optimum(points: DataFrame, lam: float = LAMBDA, d: int | None = None,
                            tol: float = 1e-12, max_iter: int = 50) -> tuple[np.ndarray, float, float]:
-    """Newton's method with backtracking from 0; each iteration is one pass that
-    sums the gradient and Hessian. Returns beta, objective and gradient norm."""
+    """Newton's method with backtracking from 0. Each pass sums the loss, gradient
+    and Hessian at a candidate; the loss doubles as the step's acceptance test, so
+    an accepted full step costs one pass. Returns beta, objective and gradient norm."""
     if d is None:
         d = len(points.select("x").first()[0])
     beta = np.zeros(d)
+    n, loss, g, h = logistic_sums(points, beta, hessian=True)
     for _ in range(max_iter):
-        n, loss, g, h = logistic_sums(points, beta, hessian=True)
         f0 = loss / n + lam * beta @ beta / 2.0
         grad = g / n + lam * beta
         if np.linalg.norm(grad) < tol:
             break
         step = np.linalg.solve(h / n + lam * np.eye(d), grad)
         t = 1.0
-        while t > 1e-6 and logistic_objective(points, beta - t * step, lam)[0] > f0:
+        while True:
+            cand = beta - t * step
+            n, loss_c, g_c, h_c = logistic_sums(points, cand, hessian=True)
+            if loss_c / n + lam * cand @ cand / 2.0 <= f0 or t < 1e-6:
+                break
             t /= 2.0
-        beta = beta - t * step
-    f, grad, _ = logistic_objective(points, beta, lam)
-    return beta, f, float(np.linalg.norm(grad))
+        beta, loss, g, h = cand, loss_c, g_c, h_c
+    f = loss / n + lam * beta @ beta / 2.0
+    return beta, f, float(np.linalg.norm(g / n + lam * beta))
 
 
 def quadratic_sums(terms: DataFrame) -> tuple[int, np.ndarray, np.ndarray, float]:
