@@ -299,14 +299,26 @@ def greedy_policy(q: DataFrame, agents: DataFrame, n_states: int, n_actions: int
 
 
 def epsilon_greedy(states: DataFrame, policy: DataFrame, epsilon: float, n_actions: int = N_ACTIONS,
-                   seed: int = 11) -> DataFrame:
-    """Behaviour action per logged row: with probability ``epsilon`` a uniform random
+                   seed: int = 11, decrement: float = 0.0, floor: float = 0.0) -> DataFrame:
+    """Behaviour action per logged row: with probability epsilon a uniform random
     action, else the greedy action of the agent's policy for the row's state. Draws
-    are seeded by (episode_id, step), so reruns agree."""
+    are seeded by (episode_id, step), so reruns agree.
+
+    With ``decrement`` the rate falls after each of the agent's decisions, in logged
+    order (logged_at, episode_id, step): epsilon_t = max(floor, epsilon - t x
+    decrement) for the t-th decision from 0. The decision index is a two-level
+    running count (per agent and day), so no window spans a whole agent."""
     joined = states.join(policy.select("agent_id", "state", F.col("action").alias("greedy_action")),
                          ["agent_id", "state"], "left")
-    explore = seeded_uniform(seed, "explore", "episode_id", "step") < F.lit(float(epsilon))
+    if decrement:
+        indexed = count_before(joined.withColumns({"_one": F.lit(True), "_day": F.to_date("logged_at")}),
+                               "agent_id", ORDER, "_one", "_day", "decision").drop("_one", "_day")
+        rate = F.greatest(F.lit(float(floor)), F.lit(float(epsilon)) - F.col("decision") * F.lit(float(decrement)))
+    else:
+        indexed = joined.withColumn("decision", F.lit(None).cast("bigint"))
+        rate = F.lit(float(epsilon))
+    explore = seeded_uniform(seed, "explore", "episode_id", "step") < rate
     rand_action = seeded_bucket(seed, "random-action", n_actions, "episode_id", "step")
     greedy = F.coalesce(F.col("greedy_action"), F.lit(0))
-    return joined.withColumns({"explored": explore,
-                               "behaviour_action": F.when(explore, rand_action).otherwise(greedy)})
+    return indexed.withColumns({"epsilon": rate, "explored": explore,
+                                "behaviour_action": F.when(explore, rand_action).otherwise(greedy)})

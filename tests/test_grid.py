@@ -1,6 +1,7 @@
 import tempfile
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -172,3 +173,15 @@ def _sweep_brute_force(rows, sweeps, sarsa=False):
 def test_sweeps_match_brute_force(spark, odd, sarsa):
     got = grid.sarsa_sweep(spark, odd, 7) if sarsa else grid.q_learning_sweep(spark, odd, 7)
     _assert_tables(_as_dict(got), _sweep_brute_force(_train_rows(odd), 7, sarsa))
+
+
+def test_decaying_epsilon_follows_logged_order(spark, odd):
+    out = grid.epsilon_greedy_actions(spark, odd, epsilon=0.5, decrement=0.001, floor=0.01).toPandas()
+    steps = duckdb.connect().execute(f"""
+        SELECT agent_id, episode_id, step, row_number() OVER (PARTITION BY agent_id
+               ORDER BY logged_at, episode_id, step) - 1 AS t
+        FROM (SELECT DISTINCT ON (episode_id, step) * FROM '{odd}/grid_steps.parquet')""").df()
+    both = out.merge(steps, on=["agent_id", "episode_id", "step"])
+    assert len(both) == len(out) == len(steps)
+    want = np.maximum(0.01, 0.5 - both.t * 0.001)
+    assert np.allclose(both.epsilon, want)
