@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.functions import parse_whole_number, percent, round_half_away, safe_divide
+from tessellate.functions import parse_whole_number, percent, safe_divide
 from tessellate.functions.text import unparsable_text
 from tessellate.operators import relational as rel
 from tessellate.session import output_path

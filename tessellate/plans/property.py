@@ -9,7 +9,6 @@ separate reports for previewing each step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessellate.operators import cleaning as cl
 from tessellate.operators import relational as rel

@@ -1,6 +1,5 @@
 import duckdb
 import numpy as np
-import pandas as pd
 import pytest
 
 from tessellate.operators import finite_sum as fs
