@@ -21,8 +21,12 @@ STEP_SCHEMA = ("agent_id bigint, episode_id bigint, phase string, step int, stat
                "reward double, next_state int, done boolean, epsilon double, logged_at timestamp_ntz")
 
 
-def step_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Step logs landing as Parquet files under ``source``, in file order."""
+FILES_PER_TRIGGER = 256
+
+
+def step_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Step logs landing as Parquet files under ``source``, in file order, at most
+    ``max_files_per_trigger`` files per micro-batch."""
     return stream_table(spark, source, STEP_SCHEMA, max_files_per_trigger)
 
 
