@@ -81,8 +81,8 @@ def evaluation_curve(returns: DataFrame, every: int = 50) -> DataFrame:
     """Mean return of 'eval' episodes grouped by (training episodes before them)
     div ``every``, per agent; episodes ordered by earliest log time then id."""
     eps = returns.withColumns({"_is_train": F.col("phase") == F.lit("train"),
-                               "_day": F.to_date("first_logged_at")})
-    counted = count_before(eps, "agent_id", ["first_logged_at", "episode_id"], "_is_train", "_day",
+                               "_minute": F.date_trunc("minute", "first_logged_at")})
+    counted = count_before(eps, "agent_id", ["first_logged_at", "episode_id"], "_is_train", "_minute",
                            "_train_before")
     evals = counted.where(F.col("phase") == F.lit("eval"))
     return (evals.groupBy("agent_id", F.floor(F.col("_train_before") / F.lit(every)).cast("bigint")
@@ -307,12 +307,12 @@ def epsilon_greedy(states: DataFrame, policy: DataFrame, epsilon: float, n_actio
     With ``decrement`` the rate falls after each of the agent's decisions, in logged
     order (logged_at, episode_id, step): epsilon_t = max(floor, epsilon - t x
     decrement) for the t-th decision from 0. The decision index is a two-level
-    running count (per agent and day), so no window spans a whole agent."""
+    running count (per agent and minute), so no window spans a whole agent."""
     joined = states.join(policy.select("agent_id", "state", F.col("action").alias("greedy_action")),
                          ["agent_id", "state"], "left")
     if decrement:
-        indexed = count_before(joined.withColumns({"_one": F.lit(True), "_day": F.to_date("logged_at")}),
-                               "agent_id", ORDER, "_one", "_day", "decision").drop("_one", "_day")
+        bucketed = joined.withColumns({"_one": F.lit(True), "_minute": F.date_trunc("minute", "logged_at")})
+        indexed = count_before(bucketed, "agent_id", ORDER, "_one", "_minute", "decision").drop("_one", "_minute")
         rate = F.greatest(F.lit(float(floor)), F.lit(float(epsilon)) - F.col("decision") * F.lit(float(decrement)))
     else:
         indexed = joined.withColumn("decision", F.lit(None).cast("bigint"))
