@@ -43,18 +43,18 @@ def replay_memory(transitions: DataFrame, capacity: int = CAPACITY) -> DataFrame
     """Each agent's newest ``capacity`` rows by (logged_at, episode_id, step).
 
     A rank window over a whole agent would put all of its rows in one sorted task,
-    so the cut is found in two levels: rows are counted per (agent, hour), a running
-    count from the newest hour gives each agent's oldest hour still needed, and only
-    rows from that hour on are ranked. The ranked rows number at most the capacity
-    plus one hour of the agent's log."""
-    hour = F.date_trunc("hour", "logged_at")
-    per_hour = transitions.groupBy("agent_id", hour.alias("_h")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("agent_id").orderBy(F.col("_h").desc()).rowsBetween(
+    so the cut is found in two levels: rows are counted per (agent, minute), a
+    running count from the newest minute gives each agent's oldest minute still
+    needed, and only rows from that minute on are ranked. The ranked rows number at
+    most the capacity plus one minute of the agent's log."""
+    minute = F.date_trunc("minute", "logged_at")
+    per_hour = transitions.groupBy("agent_id", minute.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("agent_id").orderBy(F.col("_m").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     cuts = (per_hour.withColumn("_cum", F.sum("_n").over(running)).where(F.col("_cum") >= capacity)
-                    .groupBy("agent_id").agg(F.max("_h").alias("_cut")))
+                    .groupBy("agent_id").agg(F.max("_m").alias("_cut")))
     recent = (transitions.join(cuts, "agent_id", "left")
-                         .where(F.col("_cut").isNull() | (hour >= F.col("_cut"))).drop("_cut"))
+                         .where(F.col("_cut").isNull() | (minute >= F.col("_cut"))).drop("_cut"))
     w = Window.partitionBy("agent_id").orderBy(F.col("logged_at").desc(), F.col("episode_id").desc(),
                                                F.col("step").desc())
     return recent.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= capacity).drop("_rank")

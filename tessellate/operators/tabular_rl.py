@@ -175,10 +175,10 @@ def learn_tables(rows: DataFrame, saved: DataFrame | None = None, sarsa: bool =
     return rows.groupBy("agent_id").cogroup(saved.groupBy("agent_id")).applyInPandas(fn, TABLE_SCHEMA)
 
 
-def chunk_bounds(rows: DataFrame, max_rows: int, unit: str = "hour") -> list[dt.datetime]:
+def chunk_bounds(rows: DataFrame, max_rows: int, unit: str = "minute") -> list[dt.datetime]:
     """Cut times splitting the log into time chunks in which no agent has more than
     about ``max_rows`` rows (a single ``unit`` above the limit stays one chunk). Only
-    per-unit maxima reach the driver: one row per hour of the log."""
+    per-unit maxima reach the driver: one row per minute of the log."""
     per_unit = (rows.groupBy(F.date_trunc(unit, "logged_at").alias("_u"), "agent_id").count()
                     .groupBy("_u").agg(F.max("count").alias("_n")).orderBy("_u").collect())
     cuts, acc = [], 0
