@@ -48,10 +48,10 @@ def replay_memory(transitions: DataFrame, capacity: int = CAPACITY) -> DataFrame
     needed, and only rows from that minute on are ranked. The ranked rows number at
     most the capacity plus one minute of the agent's log."""
     minute = F.date_trunc("minute", "logged_at")
-    per_hour = transitions.groupBy("agent_id", minute.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+    per_minute = transitions.groupBy("agent_id", minute.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy("agent_id").orderBy(F.col("_m").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cuts = (per_hour.withColumn("_cum", F.sum("_n").over(running)).where(F.col("_cum") >= capacity)
+    cuts = (per_minute.withColumn("_cum", F.sum("_n").over(running)).where(F.col("_cum") >= capacity)
                     .groupBy("agent_id").agg(F.max("_m").alias("_cut")))
     recent = (transitions.join(cuts, "agent_id", "left")
                          .where(F.col("_cut").isNull() | (minute >= F.col("_cut"))).drop("_cut"))
