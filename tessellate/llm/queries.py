@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import language, quality, toxicity
+from tessellate.llm import decontaminate, language, packing, quality, simhash, toxicity, url_rules
 from tessellate.sources.tables import scan_table
 
 
@@ -31,3 +33,37 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, labels.where(~held_out()))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash groups of documents: three-word shingles, at most two differing bits."""
+    groups = simhash.near_duplicates(scan_table(spark, base_dir, "documents"), shingle=3, distance=2)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+URL_RULES = [
+    url_rules.Rule("allow", "org"), url_rules.Rule("block", "example.org", "/es/"), url_rules.Rule("block", "example.org", "/en/1"),
+    url_rules.Rule("allow", "com", "/fr/"), url_rules.Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return url_rules.judge_pages(scan_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents against the benchmark items, by windows of ten words."""
+    found = decontaminate.find_phrases(*(scan_table(spark, base_dir, name) for name in ("documents", "benchmark")), length=10, slack=2)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """Text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens."""
+    return packing.pack_documents(scan_table(spark, base_dir, "documents"), tokenizer_file(), size=1024, end_id=2)
