@@ -33,8 +33,8 @@ def _links_to_smallest(edges: DataFrame, upward: bool) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node with an edge to another node; the component is
-    its smallest node. ``edges`` has two columns of one sortable type; nulls and loops
+    """``node, component`` for every node that edges connect to a smaller one; the
+    component is the smallest node, which has no row itself. ``edges`` has two columns of one sortable type; nulls and loops
     are ignored, as are repeats and directions.
 
     Alternates the two star steps, which keep components and end in one star for each,

@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
 
 def _exact_fill(left: np.ndarray, gap: int, parts: int) -> list[int] | None:
     """Up to ``parts`` available lengths, the largest first, that sum to ``gap``."""
-    if gap <= 0:
+    if gap <= 0 or not parts:
         return None
     if left[gap] > 0:
         return [gap]
@@ -112,15 +112,21 @@ def _exact_fill(left: np.ndarray, gap: int, parts: int) -> list[int] | None:
 
 def plan_sequences(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
     """Sequences as (lengths, how many such), using each length ``counts[length]`` times.
+    Exact fills can use up short pieces that the rest would need, so plans with fills of
+    up to three, two, one and no pieces are compared, and the one with the fewest
+    sequences is returned."""
+    return min((fill_exactly(counts, size, parts) for parts in (3, 2, 1, 0)), key=lambda plan: sum(times for _, times in plan))
 
-    From the longest on, a piece's gap is filled exactly by one, two or three available
+
+def fill_exactly(counts: np.ndarray, size: int, parts: int) -> list[tuple[list[int], int]]:
+    """From the longest on, a piece's gap is filled exactly by up to ``parts`` available
     lengths, as often as they last; what then remains goes by best fit."""
     left, plan = counts.astype(np.int64).copy(), []
     rest = np.zeros_like(left)
     for a in range(size, 0, -1):
         while left[a] > 0:
             left[a] -= 1
-            fill = [] if a == size else _exact_fill(left, size - a, 3)
+            fill = [] if a == size else _exact_fill(left, size - a, parts)
             left[a] += 1
             if fill is None:
                 rest[a], left[a] = left[a], 0

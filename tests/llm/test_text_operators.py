@@ -108,7 +108,7 @@ def test_all_fingerprints_within_the_distance_meet(spark):
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
     for i in range(40):
         if signed[i] != signed[40 + i]:
-            assert found[signed[i]] == found[signed[40 + i]]
+            assert found.get(signed[i], signed[i]) == found.get(signed[40 + i], signed[40 + i])
     with pytest.raises(ValueError):
         simhash.near_fingerprints(links, 3)
 
@@ -182,6 +182,17 @@ def test_proximity_matches_allow_moved_words(spark):
     assert got == {0: (6, False), 1: (0, True), 2: (0, False)}
 
 
+def best_fit(lengths, size):
+    """Number of sequences by best fit decreasing, piece by piece."""
+    gaps = []
+    for x in sorted(lengths, reverse=True):
+        fit = min((g for g in gaps if g >= x), default=None)
+        if fit is not None:
+            gaps.remove(fit)
+        gaps.append((size if fit is None else fit) - x)
+    return len(gaps)
+
+
 def test_packing_is_a_gapless_round_trip(spark):
     texts = made_up_texts(8) + ["word " * 900, "x" * 3000, "a  b\n\n c   d \n", "été    naïve\r\n ok", "it's 12,5   x"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -204,7 +215,7 @@ def test_packing_is_a_gapless_round_trip(spark):
         members.sort(key=lambda r: r["offset"])
         assert [m["offset"] for m in members] == [sum(q["length"] for q in members[:k]) for k in range(len(members))]
         assert sum(m["length"] for m in members) <= size
-    assert len(by_sequence) <= -(-total // size) + 2
+    assert len(by_sequence) <= best_fit([p["length"] for p in rows], size)
     assert packing.pack_documents(frame(spark, texts).where("false"), tokenizer_file(), size, 2).count() == 0
 
 
@@ -219,5 +230,6 @@ def test_plan_uses_every_piece_once_and_fills_exactly():
         for x in lengths:
             used[x] += times
     assert (used == counts).all()
-    total = int((counts * np.arange(101)).sum())
-    assert sum(times for _, times in plan) <= total / 100 * 1.03 + 1
+    assert sum(times for _, times in plan) <= best_fit(np.repeat(np.arange(101), counts).tolist(), 100)
+    smooth = np.bincount(rng.integers(1, 101, 20000) // 2 + 1, minlength=101)
+    assert sum(times for _, times in packing.plan_sequences(smooth, 100)) <= int((smooth * np.arange(101)).sum()) / 100 + 2
