@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontaminate, language, packing, quality, simhash, toxicity, url_rules
+from tessellate.llm import decontaminate, language, licenses, packing, quality, simhash, toxicity, url_rules
 from tessellate.sources.tables import scan_table
 
 
@@ -17,6 +17,10 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return licenses.scan_licenses(scan_table(spark, base_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = scan_table(spark, base_dir, "documents")
     model = language.train_language(docs.where(~held_out()))

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from tessellate.llm import components, decontaminate, packing, quality, simhash, url_rules
+from tessellate.llm import components, decontaminate, licenses, packing, quality, simhash, url_rules
 from tessellate.llm.queries import tokenizer_file
 from tessellate.llm.text import SPACED, texts_of, words_of
 
@@ -233,3 +233,24 @@ def test_plan_uses_every_piece_once_and_fills_exactly():
     assert sum(times for _, times in plan) <= best_fit(np.repeat(np.arange(101), counts).tolist(), 100)
     smooth = np.bincount(rng.integers(1, 101, 20000) // 2 + 1, minlength=101)
     assert sum(times for _, times in packing.plan_sequences(smooth, 100)) <= int((smooth * np.arange(101)).sum()) / 100 + 2
+
+
+def test_license_places_and_labels(spark):
+    # made-up licence lines
+    texts = [
+        None, "", "no words of this kind", "Released under the MIT License.", "x MIT  license, mit-LICENSE\nApache License", "submit license",
+        "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.", "mit license mit license é mit licenses",
+        "SPDX-License-Identifier: BSD-3-Clause", "GNU Lesser General Public License v2.1 and the Mozilla Public License", "ÉMIT license",
+    ]
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = {(k, label) for phrase, label in licenses.BASE_PHRASES.items() for k in range(len(words))
+                  if words[k:k + len(phrase.split())] == phrase.split()}
+        first = [k for k, _ in places]
+        row = got[i]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (len(words), len(places), min(first, default=None), max(first, default=None)), i
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places})) and 0 <= row["score"] <= 1
+    assert [got[i]["labels"] for i in (2, 3, 4, 6, 7, 9, 10)] == [
+        "", "MIT,mit", "Apache-2.0,MIT,apache,mit", "GPL-3.0,gpl", "CC-BY-NC-4.0", "BSD-3-Clause", "LGPL-2.1,MPL-2.0,gpl"]
+    assert len(licenses.signatures()) > 200
