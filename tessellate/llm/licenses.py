@@ -5,20 +5,17 @@ overlap, one that lies within another of the same or a higher priority is droppe
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Phrases whose every occurrence counts, with their labels.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: SPDX identifier, keyword, and expressions for the name in lower-cased words joined by
+#: SPDX identifier, keyword (whole words that every match holds), and expressions for the name in lower-cased words joined by
 #: single spaces (so "2.0" reads "2 0").
 LICENSES = [
     ("0BSD", "bsd", ["(zero clause|0 clause|free public) bsd( license)?", "0bsd"]),
-    ("AFL-3.0", "academic", ["academic free license( v(ersion)?)?( 3( 0)?)?"]),
+    ("AFL-3.0", "academic free", ["academic free license( v(ersion)?)?( 3( 0)?)?"]),
     ("AGPL-3.0", "affero", ["(gnu )?affero general public license( v(ersion)?)?( 3( 0)?)?"]),
     ("AGPL-3.0", "agpl", ["(gnu )?agpl( ?v?3( 0)?)?"]),
     ("Apache-1.1", "apache", ["apache( software)? license( version)? 1 1"]),
@@ -31,41 +28,42 @@ LICENSES = [
     ("BSD-4-Clause", "bsd", ["(original|4 clause|four clause) bsd( license)?", "bsd (4|four) clause( license)?"]),
     ("BSD", "bsd", ["bsd( style)? license"]),
     ("BSL-1.0", "boost", ["boost software license( version)?( 1( 0)?)?"]),
-    ("BUSL-1.1", "business", ["business source license( version)?( 1 1)?"]),
+    ("BUSL-1.1", "business source", ["business source license( version)?( 1 1)?"]),
     ("CC0-1.0", "cc0", ["(creative commons )?cc0( 1 0)?( universal)?"]),
-    ("CC-BY-4.0", "by", ["cc by( [1-4] [05])?", "creative commons attribution( [1-4] [05])?( international)?( license)?"]),
-    ("CC-BY-NC-4.0", "nc", ["cc by nc( [1-4] [05])?"]),
+    ("CC-BY-4.0", "cc by", ["cc by( [1-4] [05])?"]),
+    ("CC-BY-4.0", "commons attribution", ["creative commons attribution( [1-4] [05])?( international)?( license)?"]),
+    ("CC-BY-NC-4.0", "cc by nc", ["cc by nc( [1-4] [05])?"]),
     ("CC-BY-NC-4.0", "noncommercial", ["creative commons attribution noncommercial( [1-4] [05])?( international)?( license)?"]),
-    ("CC-BY-NC-ND-4.0", "nd", ["cc by nc nd( [1-4] [05])?"]),
-    ("CC-BY-NC-SA-4.0", "sa", ["cc by nc sa( [1-4] [05])?"]),
-    ("CC-BY-ND-4.0", "nd", ["cc by nd( [1-4] [05])?"]),
+    ("CC-BY-NC-ND-4.0", "cc by nc nd", ["cc by nc nd( [1-4] [05])?"]),
+    ("CC-BY-NC-SA-4.0", "cc by nc sa", ["cc by nc sa( [1-4] [05])?"]),
+    ("CC-BY-ND-4.0", "cc by nd", ["cc by nd( [1-4] [05])?"]),
     ("CC-BY-ND-4.0", "noderivatives", ["creative commons attribution noderivatives( [1-4] [05])?( international)?( license)?"]),
-    ("CC-BY-SA-4.0", "sa", ["cc by sa( [1-4] [05])?"]),
+    ("CC-BY-SA-4.0", "cc by sa", ["cc by sa( [1-4] [05])?"]),
     ("CC-BY-SA-4.0", "sharealike", ["creative commons attribution sharealike( [1-4] [05])?( international)?( license)?"]),
-    ("CDDL-1.0", "common", ["common development and distribution license( version)?( 1( 0)?)?"]),
+    ("CDDL-1.0", "common development", ["common development and distribution license( version)?( 1( 0)?)?"]),
     ("CDDL-1.0", "cddl", ["cddl( 1 0)?"]),
     ("CECILL-2.1", "cecill", ["cecill( free software license( agreement)?)?( v?2 1)?"]),
-    ("CPL-1.0", "common", ["common public license( version)?( 1( 0)?)?"]),
+    ("CPL-1.0", "common public", ["common public license( version)?( 1( 0)?)?"]),
     ("ECL-2.0", "educational", ["educational community license( version)?( 2( 0)?)?"]),
     ("Elastic-2.0", "elastic", ["elastic license( version)?( 2( 0)?)?"]),
     ("EPL-1.0", "eclipse", ["eclipse public license( v(ersion)?)? 1 0"]),
     ("EPL-2.0", "eclipse", ["eclipse public license( v(ersion)?)?( 2( 0)?)?"]),
     ("EUPL-1.2", "european", ["european union public licen[cs]e( v(ersion)?)?( 1 2)?"]),
     ("EUPL-1.2", "eupl", ["eupl( v?1 2)?"]),
-    ("GFDL-1.3", "documentation", ["(gnu )?free documentation license( version)?( 1 [123])?"]),
-    ("GPL-1.0", "general", ["(gnu )?general public license( v(ersion)?)? 1( 0)?"]),
-    ("GPL-2.0", "general", ["(gnu )?general public license( v(ersion)?)? ?v?2( 0)?( or( any)? later( version)?)?"]),
-    ("GPL-3.0", "general", ["(gnu )?general public license( v(ersion)?)? ?v?3( 0)?( or( any)? later( version)?)?"]),
-    ("GPL", "general", ["(gnu )?general public license"]),
+    ("GFDL-1.3", "documentation license", ["(gnu )?free documentation license( version)?( 1 [123])?"]),
+    ("GPL-1.0", "general public license", ["(gnu )?general public license( v(ersion)?)? 1( 0)?"]),
+    ("GPL-2.0", "general public license", ["(gnu )?general public license( v(ersion)?)? ?v?2( 0)?( or( any)? later( version)?)?"]),
+    ("GPL-3.0", "general public license", ["(gnu )?general public license( v(ersion)?)? ?v?3( 0)?( or( any)? later( version)?)?"]),
+    ("GPL", "general public license", ["(gnu )?general public license"]),
     ("GPL-2.0", "gplv2", ["(gnu )?gplv2"]),
     ("GPL-3.0", "gplv3", ["(gnu )?gplv3"]),
     ("GPL", "gpl", ["(gnu )?gpl( license)?"]),
     ("HPND", "historical", ["historical permission notice and disclaimer"]),
     ("IPL-1.0", "ibm", ["ibm public license( version)?( 1( 0)?)?"]),
     ("ISC", "isc", ["isc license"]),
-    ("LGPL-2.1", "lesser", ["(gnu )?lesser general public license( v(ersion)?)? ?v?2 1( or( any)? later( version)?)?"]),
-    ("LGPL-3.0", "lesser", ["(gnu )?lesser general public license( v(ersion)?)?( ?v?3( 0)?)?( or( any)? later( version)?)?"]),
-    ("LGPL-2.0", "library", ["(gnu )?library general public license( v(ersion)?)?( 2( 0)?)?"]),
+    ("LGPL-2.1", "lesser general", ["(gnu )?lesser general public license( v(ersion)?)? ?v?2 1( or( any)? later( version)?)?"]),
+    ("LGPL-3.0", "lesser general", ["(gnu )?lesser general public license( v(ersion)?)?( ?v?3( 0)?)?( or( any)? later( version)?)?"]),
+    ("LGPL-2.0", "library general", ["(gnu )?library general public license( v(ersion)?)?( 2( 0)?)?"]),
     ("LGPL", "lgpl", ["(gnu )?lgpl( license)?"]),
     ("LPPL-1.3c", "latex", ["latex project public license( version)?( 1 3c?)?"]),
     ("MIT", "mit", ["(the )?mit license", "mit licensed"]),
@@ -77,24 +75,24 @@ LICENSES = [
     ("MS-RL", "microsoft", ["microsoft reciprocal license( ms rl)?"]),
     ("MulanPSL-2.0", "mulan", ["mulan( permissive software license|psl)( v?2)?"]),
     ("NCSA", "ncsa", ["(university of illinois )?ncsa( open source)? license"]),
-    ("ODbL-1.0", "database", ["open (data commons open )?database license( v?1 0)?"]),
-    ("OFL-1.1", "font", ["(sil )?open font license( version)?( 1 1)?"]),
-    ("OSL-3.0", "open", ["open software license( v(ersion)?)?( 3( 0)?)?"]),
+    ("ODbL-1.0", "database license", ["open (data commons open )?database license( v?1 0)?"]),
+    ("OFL-1.1", "font license", ["(sil )?open font license( version)?( 1 1)?"]),
+    ("OSL-3.0", "open software", ["open software license( v(ersion)?)?( 3( 0)?)?"]),
     ("PHP-3.01", "php", ["php license( version)?( 3 0?1)?"]),
     ("PostgreSQL", "postgresql", ["postgresql license"]),
     ("PSF-2.0", "python", ["python software foundation license( version)?( 2)?", "python license"]),
-    ("QPL-1.0", "q", ["q public license( version)?( 1( 0)?)?"]),
-    ("SSPL-1.0", "side", ["server side public license( v(ersion)?)?( 1)?"]),
+    ("QPL-1.0", "q public", ["q public license( version)?( 1( 0)?)?"]),
+    ("SSPL-1.0", "server side", ["server side public license( v(ersion)?)?( 1)?"]),
     ("Unlicense", "unlicense", ["(the )?unlicense"]),
-    ("UPL-1.0", "universal", ["universal permissive license( v(ersion)?)?( 1 0)?"]),
+    ("UPL-1.0", "universal permissive", ["universal permissive license( v(ersion)?)?( 1 0)?"]),
     ("Vim", "vim", ["vim license"]),
     ("W3C", "w3c", ["w3c software (notice and )?license"]),
     ("WTFPL", "wtfpl", ["wtfpl"]),
     ("X11", "x11", ["x11 license"]),
     ("Zlib", "zlib", ["zlib( libpng)? license"]),
     ("ZPL-2.1", "zope", ["zope public license( version)?( 2 1)?"]),
-    ("public-domain", "domain", ["(dedicated to|released into|in) the public domain"]),
-    ("proprietary", "rights", ["all rights reserved"]),
+    ("public-domain", "public domain", ["(dedicated to|released into|in) the public domain"]),
+    ("proprietary", "rights reserved", ["all rights reserved"]),
     # sentences of licence texts
     ("MIT", "hereby", ["permission is hereby granted free of charge to any person obtaining a copy"]),
     ("ISC", "hereby", ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"]),
@@ -105,12 +103,11 @@ LICENSES = [
 GRANT = "((this|the) (work|software|code|file|text|program|document)( is| may be)? )?(licensed|released|distributed|available|published|provided)( for use)? under( the)?( terms of)?( the)? "
 #: Priority and score of the forms in which a name occurs.
 NAMED, GRANTED, IDENTIFIED = (1, 0.6), (2, 0.9), (3, 1.0)
-#: Texts without any of these hold no signature, whatever its keyword.
-GATES = ["licens", "licenc", "gpl", "spdx", "bsd", "cc by", "cc-by", "creative commons", "cc0", "public domain", "rights reserved", "permission",
-         "permitted", "apache 2", "apache-2", "beer", "cddl", "cecill", "eupl", "mpl", "mulan", "wtfpl", "mit-0", "mit 0", "mit no", "altered source", "free documentation", "disclaimer"]
+#: Beginnings of words, one of which every signature holds; other texts are not searched.
+GATE = (" (?:(un)?licen[sc]|[al]?gpl|spdx|0?bsd|cc by|cc0|creative commons|public domain|rights reserved|permi(ssion|tted)|apache 2|beer ?ware|cddl"
+        "|cecill|eupl|mpl|mulan|wtfpl|mit (0|no)|altered source|unencumbered)")
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MARK = "\x01"
 
 
@@ -176,12 +173,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     base phrases, with ``first_word`` and ``last_word`` (null without one);
     ``base_labels``; ``labels``, with those of the signatures; and ``score``, the
     strongest evidence from 0 to 1. Null and empty texts have no words."""
-    words = docs.select("doc_id", F.lower("text").alias("lowered"), F.btrim(F.regexp_replace(
-        F.coalesce("text", F.lit("")), NOT_WORD, " "), F.lit(" ")).alias("words"))
-    gate = reduce(or_, [F.contains("lowered", F.lit(hint)) for hint in GATES])
-    gated = words.select(
-        "doc_id", F.when(F.col("words") == "", 0).otherwise(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_words"),
-        F.when(gate, F.translate("words", UPPER, LOWER)).alias("text"))
+    words = docs.select("doc_id", F.lower(F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), NOT_WORD, " "), F.lit(" "))).alias("words"))
+    n_words = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    gated = words.select("doc_id", F.when(F.col("words") == "", 0).otherwise(n_words).cast("long").alias("n_words"),
+                         F.when(F.rlike(F.concat(F.lit(" "), "words"), F.lit(GATE)), F.col("words")).alias("text"))
     text = F.col("text")
     base = F.filter(F.array(*[F.when(F.rlike(text, _whole_words(phrase)), F.lit(label)) for phrase, label in BASE_PHRASES.items()]), lambda x: x.isNotNull())
     found = gated.select(
