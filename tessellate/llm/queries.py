@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontaminate, language, licenses, packing, quality, simhash, toxicity, url_rules
+from tessellate.llm import decontaminate, language, licenses, packing, quality, simhash, substring, suffix, toxicity, url_rules
 from tessellate.sources.tables import scan_table
 
 
@@ -71,3 +71,15 @@ def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
     return packing.pack_documents(scan_table(spark, base_dir, "documents"), tokenizer_file(), size=1024, end_id=2)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words inside 50-word windows that an earlier document has."""
+    found = substring.repeated_words(scan_table(spark, base_dir, "documents"), window=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes inside 50-byte strings that an earlier document has."""
+    found = suffix.repeated_bytes(scan_table(spark, base_dir, "documents"), window=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

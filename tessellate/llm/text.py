@@ -52,13 +52,35 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
-def prefix_hash(values: np.ndarray) -> np.ndarray:
-    """Prefix sums from which :func:`span_hash` takes the hash of any span."""
-    out = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(len(values))[0], out=out[1:])
+#: Numbers worked on at once where arrays are passed over several times: they stay in
+#: the processor's cache.
+CACHED = 1 << 15
+
+
+def prefix_hash(values: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """Prefix sums from which :func:`span_hash` takes the hash of any span. With ``table``
+    the values are looked up in it."""
+    out, up = np.zeros(len(values) + 1, np.uint64), powers(len(values))[0]
+    for a in range(0, len(values), CACHED):
+        part = values[a:a + CACHED]
+        part = (part if table is None else table[part]) * up[a:a + CACHED]
+        part[:1] += out[a:a + 1]
+        np.cumsum(part, out=out[a + 1:a + 1 + CACHED])
     return out
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
+def ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges from ``first`` up to before ``end``, one after another."""
+    size = end - first
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
 def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((prefix[end] - prefix[start]) * powers(len(prefix))[1][start])
 
@@ -129,7 +151,7 @@ def words_of(texts: Texts, letters: np.ndarray = SPACED, lower: bool = False) ->
     after[:-1] = inside[1:]
     after[inner - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    hashes = span_hash(prefix_hash((LOWER_BYTE_VALUE if lower else BYTE_VALUE)[data]), start, end)
+    hashes = span_hash(prefix_hash(data, LOWER_BYTE_VALUE if lower else BYTE_VALUE), start, end)
     bounds = np.searchsorted(start, texts.bounds)
     return Words(start, end, hashes, np.repeat(np.arange(len(texts)), np.diff(bounds)), bounds)
 

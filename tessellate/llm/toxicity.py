@@ -25,7 +25,7 @@ def terms_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     bytes of longer ones, which unite inflected forms."""
     words = words_of(texts, ALNUM, lower=True)
     long = words.end - words.start > STEM_BYTES
-    stems = span_hash(prefix_hash(LOWER_BYTE_VALUE[texts.data]), words.start[long], words.start[long] + STEM_BYTES)
+    stems = span_hash(prefix_hash(texts.data, LOWER_BYTE_VALUE), words.start[long], words.start[long] + STEM_BYTES)
     key = (np.concatenate([words.doc, words.doc[long]]).astype(np.int64) << TERM_BITS) | \
         (np.concatenate([words.hash, stems]) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
     key.sort()

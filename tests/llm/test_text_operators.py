@@ -1,6 +1,5 @@
 """Text operators against plain loops over small made-up texts, odd rows included."""
 
-import hashlib
 import os
 import random
 import re
@@ -12,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from tessellate.llm import components, decontaminate, licenses, packing, quality, simhash, url_rules
+from tessellate.llm import components, decontaminate, licenses, packing, quality, simhash, substring, suffix, url_rules
 from tessellate.llm.queries import tokenizer_file
 from tessellate.llm.text import SPACED, texts_of, words_of
 
@@ -254,3 +253,51 @@ def test_license_places_and_labels(spark):
     assert [got[i]["labels"] for i in (2, 3, 4, 6, 7, 9, 10)] == [
         "", "MIT,mit", "Apache-2.0,MIT,apache,mit", "GPL-3.0,gpl", "CC-BY-NC-4.0", "BSD-3-Clause", "LGPL-2.1,MPL-2.0,gpl"]
     assert len(licenses.signatures()) > 200
+
+
+def removed_by_loop(texts, window):
+    """Texts as lists of words or bytes: which places lie in a window of an earlier text."""
+    first = {}
+    for i, text in enumerate(texts):
+        for k in range(len(text) - window + 1):
+            first.setdefault(tuple(text[k:k + window]), i)
+    out = []
+    for i, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - window + 1):
+            if first[tuple(text[k:k + window])] < i:
+                gone |= set(range(k, k + window))
+        out.append(gone)
+    return out
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3000])
+def test_repeated_words_match_a_plain_loop(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(substring, "SHARD_BYTES", shard_bytes)
+    texts = made_up_texts(6)
+    split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    gone = removed_by_loop(split, 50)
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in substring.repeated_words(frame(spark, texts), 50).collect()}
+    want = {i: (len(w), len(g), " ".join(x for k, x in enumerate(w) if k not in g))
+            for i, (w, g) in enumerate(zip(split, gone))}
+    assert got == want and sum(map(len, gone)) > 500
+    assert substring.repeated_words(frame(spark, texts).where("false"), 50).count() == 0
+
+
+@pytest.mark.parametrize("data", [b"", b"a", b"banana" * 7, b"\x00\x00\x00a\x00\x00", bytes(range(256)) * 3, b"abc" * 40 + b"x" + b"abc" * 40])
+def test_suffix_arrays_sort_all_suffixes(data):
+    assert suffix.suffix_array(np.frombuffer(data, np.uint8)).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3000])
+def test_repeated_strings_match_a_plain_loop(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(suffix, "SHARD_BYTES", shard_bytes)
+    texts = made_up_texts(7) + ["é" * 60, "xé" + "é" * 70, "ab" * 100, "b" + "ab" * 90 + "\x00"]
+    data = [(t or "").encode() for t in texts]
+    gone = removed_by_loop(data, 50)
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in suffix.repeated_bytes(frame(spark, texts), 50).collect()}
+    want = {i: (len(d), len(g), sum(k - 1 not in g for k in g), bytes(x for k, x in enumerate(d) if k not in g)) for i, (d, g) in enumerate(zip(data, gone))}
+    assert got == want and sum(map(len, gone)) > 2000
+    whole = suffix.without_repeats(frame(spark, texts), 50)
+    assert {r["doc_id"]: r["text"] for r in whole.collect()} == {i: w[3].decode("utf-8", "ignore") if texts[i] is not None else None for i, w in want.items()}
+    assert whole.columns == ["doc_id", "text", "n_words"] and suffix.without_repeats(whole.where("false"), 50).count() == 0
