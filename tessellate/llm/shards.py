@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from tessellate.llm.text import distinct
 
 SHARD = "__shard"
-BUCKET_KEYS = 3_000_000
-BLOCKS = "bucket int, shard long, keys binary, docs binary"
+#: Keys that one task of a merge holds, about.
+BUCKET_KEYS = 1_000_000
+#: What a merge answers a shard: its keys that other shards have too ("shared"), that
+#: another shard has with a smaller value ("before"), or that come with several values
+#: ("varied").
+RULES = ("shared", "before", "varied")
+BLOCKS = "round int, rule string, bucket int, shard long, keys binary, values binary"
 REPLIES = f"{SHARD} long, round int, keys binary"
 
 
@@ -46,35 +51,38 @@ def first_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
     return distinct, least, place
 
 
-def key_blocks(shard: int, keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
-    """Sorted distinct keys with their documents, cut by key into ``buckets`` blocks."""
+def key_blocks(shard: int, round_: int, rule: str, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """Sorted distinct keys, each with a number, cut by key into ``buckets`` blocks."""
     edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(buckets)], np.uint64))
     cuts = [(b, lo, hi) for b, (lo, hi) in enumerate(zip(edges, [*edges[1:], len(keys)], strict=True)) if hi > lo]
+    same = lambda value, kind: pa.array([value] * len(cuts), kind)
     return pa.table({
-        "bucket": pa.array([b for b, _, _ in cuts], pa.int32()), "shard": pa.array([shard] * len(cuts), pa.int64()),
-        "keys": pa.array([_planes(keys[lo:hi]) for _, lo, hi in cuts], pa.binary()),
-        "docs": pa.array([_planes(docs[lo:hi]) for _, lo, hi in cuts], pa.binary())})
+        "round": same(round_, pa.int32()), "rule": same(rule, pa.string()), "bucket": pa.array([b for b, _, _ in cuts], pa.int32()),
+        "shard": same(shard, pa.int64()), "keys": pa.array([_planes(keys[lo:hi]) for _, lo, hi in cuts], pa.binary()),
+        "values": pa.array([_planes(values[lo:hi]) for _, lo, hi in cuts], pa.binary())})
 
 
-def merge_keys(blocks: DataFrame, round_: int, smaller: bool) -> DataFrame:
-    """Answers each shard with its keys that another shard has too, or, if ``smaller``,
-    that another shard has in a document before all those of the shard itself."""
+def merge_keys(blocks: DataFrame) -> DataFrame:
+    """The answers to all blocks, by round."""
     def merge(table: pa.Table) -> pa.Table:
-        shards = table["shard"].to_pylist()
+        round_, rule, shards = table["round"][0].as_py(), table["rule"][0].as_py(), table["shard"].to_pylist()
         keys = [_from_planes(k, np.uint64) for k in table["keys"].to_pylist()]
-        docs = [_from_planes(d, np.int64) for d in table["docs"].to_pylist()]
+        values = [_from_planes(d, np.int64) for d in table["values"].to_pylist()]
         every = distinct(np.concatenate(keys))
-        count, least = np.zeros(len(every), np.int32), np.full(len(every), np.iinfo(np.int64).max)
         places = [np.searchsorted(every, k) for k in keys]
-        for at, d in zip(places, docs, strict=True):  # keys of one shard are distinct
+        count, least = np.zeros(len(every), np.int32), np.full(len(every), np.iinfo(np.int64).max)
+        most = np.full(len(every), np.iinfo(np.int64).min)
+        for at, v in zip(places, values, strict=True):  # the keys of a block are distinct
             count[at] += 1
-            least[at] = np.minimum(least[at], d)
-        answers = [k[least[at] < d if smaller else count[at] > 1] for k, at, d in zip(keys, places, docs, strict=True)]
-        told = [(s, a) for s, a in zip(shards, answers, strict=True) if len(a)]
+            least[at], most[at] = np.minimum(least[at], v), np.maximum(most[at], v)
+        told = []
+        for shard, k, at, v in zip(shards, keys, places, values, strict=True):
+            answer = k[count[at] > 1 if rule == "shared" else least[at] < v if rule == "before" else least[at] < most[at]]
+            told += [(shard, _planes(answer))] * (len(answer) > 0)
         return pa.table({SHARD: pa.array([s for s, _ in told], pa.int64()), "round": pa.array([round_] * len(told), pa.int32()),
-                         "keys": pa.array([_planes(a) for _, a in told], pa.binary())})
+                         "keys": pa.array([a for _, a in told], pa.binary())})
 
-    return blocks.groupBy("bucket").applyInArrow(merge, REPLIES)
+    return blocks.groupBy("round", "rule", "bucket").applyInArrow(merge, REPLIES)
 
 
 def with_replies(sharded: DataFrame, replies: DataFrame, work: Callable[[pa.Table, dict[int, np.ndarray]], pa.Table], schema) -> DataFrame:

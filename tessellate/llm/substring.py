@@ -46,7 +46,7 @@ def repeated_words(docs: DataFrame, window: int) -> DataFrame:
         words = words_of(texts_of(table["text"]), SPACED)
         first, keys = anchors(words, window)
         keys = distinct(keys)
-        return key_blocks(table[SHARD][0].as_py(), keys, np.zeros(len(keys), np.int64), buckets)
+        return key_blocks(table[SHARD][0].as_py(), 1, "shared", keys, np.zeros(len(keys), np.int64), buckets)
 
     def send_windows(table: pa.Table, told: dict) -> pa.Table:
         words = words_of(texts_of(table["text"]), SPACED)
@@ -57,7 +57,7 @@ def repeated_words(docs: DataFrame, window: int) -> DataFrame:
         reach = np.maximum(shared - PERIOD + 1, 0)
         near = covered(len(words.hash) + PERIOD, reach, shared + 1 - reach)[first]
         keys, least, _ = first_documents(keys[near], ids[words.doc[first[near]]])
-        return key_blocks(table[SHARD][0].as_py(), keys, least, buckets)
+        return key_blocks(table[SHARD][0].as_py(), 2, "before", keys, least, buckets)
 
     def remove(table: pa.Table, told: dict) -> pa.Table:
         texts, ids = texts_of(table["text"]), table["doc_id"].to_numpy()
@@ -73,6 +73,6 @@ def repeated_words(docs: DataFrame, window: int) -> DataFrame:
         return pa.table({"doc_id": table["doc_id"], "n_words": np.diff(words.bounds), "n_removed": sums(gone, words.bounds),
                          "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    shared = merge_keys(sharded.groupBy(SHARD).applyInArrow(send_anchors, BLOCKS), 1, smaller=False)
-    before = merge_keys(with_replies(sharded, shared, send_windows, BLOCKS), 2, smaller=True)
+    shared = merge_keys(sharded.groupBy(SHARD).applyInArrow(send_anchors, BLOCKS))
+    before = merge_keys(with_replies(sharded, shared, send_windows, BLOCKS))
     return with_replies(sharded, before, remove, "doc_id long, n_words long, n_removed long, kept string")

@@ -171,36 +171,47 @@ def _clean(docs: DataFrame, window: int, finish: Callable[[pa.Table, Texts, np.n
         shared = np.flatnonzero(is_in(runs.seed, told.get(1)))
         return shared, span_hash(prefix, runs.first[shared], runs.end[shared] - 1 + window)
 
+    def open_windows(prefix, runs: Runs, told: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, texts and keys of windows that must be looked up one by one: those of
+        runs that no earlier document has whole, if runs with that seed differ at all."""
+        shared, keys = found_runs(prefix, runs, told)
+        start, doc = runs.windows(shared[~is_in(keys, told.get(2)) & is_in(runs.seed[shared], told.get(3))])
+        return start, doc, span_hash(prefix, start, start + window)
+
     def send_seeds(table: pa.Table) -> pa.Table:
         keys = distinct(opened(table)[3].seed)
-        return key_blocks(table[SHARD][0].as_py(), keys, np.zeros(len(keys), np.int64), buckets)
+        return key_blocks(table[SHARD][0].as_py(), 1, "shared", keys, np.zeros(len(keys), np.int64), buckets)
 
     def send_runs(table: pa.Table, told: dict) -> pa.Table:
         _, ids, prefix, runs = opened(table)
         shared, keys = found_runs(prefix, runs, told)
-        keys, least, _ = first_documents(keys, ids[runs.doc[shared]])
-        return key_blocks(table[SHARD][0].as_py(), keys, least, buckets)
+        own, least, _ = first_documents(keys, ids[runs.doc[shared]])
+        seeds, low, place = first_documents(runs.seed[shared], keys.view(np.int64))
+        high = low.copy()
+        np.maximum.at(high, place, keys.view(np.int64))
+        shard, several = table[SHARD][0].as_py(), low < high
+        return pa.concat_tables([key_blocks(shard, 2, "before", own, least, buckets), key_blocks(shard, 3, "varied", seeds, low, buckets),
+                                 key_blocks(shard, 3, "varied", seeds[several], high[several], buckets)])
 
     def send_windows(table: pa.Table, told: dict) -> pa.Table:
         _, ids, prefix, runs = opened(table)
-        shared, keys = found_runs(prefix, runs, told)
-        start, doc = runs.windows(shared[~is_in(keys, told.get(2))])
-        keys, least, _ = first_documents(span_hash(prefix, start, start + window), ids[doc])
-        return key_blocks(table[SHARD][0].as_py(), keys, least, buckets)
+        _, doc, keys = open_windows(prefix, runs, told)
+        keys, least, _ = first_documents(keys, ids[doc])
+        return key_blocks(table[SHARD][0].as_py(), 4, "before", keys, least, buckets)
 
     def remove(table: pa.Table, told: dict) -> pa.Table:
         texts, ids, prefix, runs = opened(table)
         shared, keys = found_runs(prefix, runs, told)
-        whole = is_in(keys, told.get(2))
-        start, _ = runs.windows(shared[~whole])
-        start = start[is_in(span_hash(prefix, start, start + window), told.get(3))]
+        whole = shared[is_in(keys, told.get(2))]
+        start, _, keys = open_windows(prefix, runs, told)
+        start = start[is_in(keys, told.get(4))]
         first = repeated_inside(texts, ids, runs, window)
-        gone = covered(len(texts.data), np.concatenate([first, start, runs.windows(shared[whole])[0]]), window)
+        gone = covered(len(texts.data), np.concatenate([first, start, runs.windows(whole)[0]]), window)
         return finish(table, texts, gone)
 
-    seeds = merge_keys(sharded.groupBy(SHARD).applyInArrow(send_seeds, BLOCKS), 1, smaller=False)
-    whole = merge_keys(with_replies(sharded, seeds, send_runs, BLOCKS), 2, smaller=True)
-    single = merge_keys(with_replies(sharded, seeds.union(whole), send_windows, BLOCKS), 3, smaller=True)
+    seeds = merge_keys(sharded.groupBy(SHARD).applyInArrow(send_seeds, BLOCKS))
+    whole = merge_keys(with_replies(sharded, seeds, send_runs, BLOCKS))
+    single = merge_keys(with_replies(sharded, seeds.union(whole), send_windows, BLOCKS))
     return with_replies(sharded, seeds.union(whole).union(single), remove, schema)
 
 
