@@ -166,16 +166,13 @@ def _clean(docs: DataFrame, window: int, finish: Callable[[pa.Table, Texts, np.n
         prefix = prefix_hash(texts.data, BYTE_VALUE)
         return texts, table["doc_id"].to_numpy(), prefix, seed_runs(texts, prefix, window)
 
-    def found_runs(prefix, runs: Runs, told: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Runs with a seed of another shard, and their keys."""
-        shared = np.flatnonzero(is_in(runs.seed, told.get(1)))
-        return shared, span_hash(prefix, runs.first[shared], runs.end[shared] - 1 + window)
+    def run_keys(prefix, runs: Runs) -> np.ndarray:
+        return span_hash(prefix, runs.first, runs.end - 1 + window)
 
-    def open_windows(prefix, runs: Runs, told: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def open_windows(prefix, runs: Runs, whole: np.ndarray, told: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, texts and keys of windows that must be looked up one by one: those of
         runs that no earlier document has whole, if runs with that seed differ at all."""
-        shared, keys = found_runs(prefix, runs, told)
-        start, doc = runs.windows(shared[~is_in(keys, told.get(2)) & is_in(runs.seed[shared], told.get(3))])
+        start, doc = runs.windows(np.flatnonzero(~whole & is_in(runs.seed, told.get(3))))
         return start, doc, span_hash(prefix, start, start + window)
 
     def send_seeds(table: pa.Table) -> pa.Table:
@@ -184,7 +181,8 @@ def _clean(docs: DataFrame, window: int, finish: Callable[[pa.Table, Texts, np.n
 
     def send_runs(table: pa.Table, told: dict) -> pa.Table:
         _, ids, prefix, runs = opened(table)
-        shared, keys = found_runs(prefix, runs, told)
+        shared = np.flatnonzero(is_in(runs.seed, told.get(1)))
+        keys = run_keys(prefix, runs)[shared]
         own, least, _ = first_documents(keys, ids[runs.doc[shared]])
         seeds, low, place = first_documents(runs.seed[shared], keys.view(np.int64))
         high = low.copy()
@@ -195,24 +193,23 @@ def _clean(docs: DataFrame, window: int, finish: Callable[[pa.Table, Texts, np.n
 
     def send_windows(table: pa.Table, told: dict) -> pa.Table:
         _, ids, prefix, runs = opened(table)
-        _, doc, keys = open_windows(prefix, runs, told)
+        _, doc, keys = open_windows(prefix, runs, is_in(run_keys(prefix, runs), told.get(2)), told)
         keys, least, _ = first_documents(keys, ids[doc])
         return key_blocks(table[SHARD][0].as_py(), 4, "before", keys, least, buckets)
 
     def remove(table: pa.Table, told: dict) -> pa.Table:
         texts, ids, prefix, runs = opened(table)
-        shared, keys = found_runs(prefix, runs, told)
-        whole = shared[is_in(keys, told.get(2))]
-        start, _, keys = open_windows(prefix, runs, told)
+        whole = is_in(run_keys(prefix, runs), told.get(2))
+        start, _, keys = open_windows(prefix, runs, whole, told)
         start = start[is_in(keys, told.get(4))]
         first = repeated_inside(texts, ids, runs, window)
-        gone = covered(len(texts.data), np.concatenate([first, start, runs.windows(whole)[0]]), window)
+        gone = covered(len(texts.data), np.concatenate([first, start, runs.windows(np.flatnonzero(whole))[0]]), window)
         return finish(table, texts, gone)
 
     seeds = merge_keys(sharded.groupBy(SHARD).applyInArrow(send_seeds, BLOCKS))
     whole = merge_keys(with_replies(sharded, seeds, send_runs, BLOCKS))
-    single = merge_keys(with_replies(sharded, seeds.union(whole), send_windows, BLOCKS))
-    return with_replies(sharded, seeds.union(whole).union(single), remove, schema)
+    single = merge_keys(with_replies(sharded, whole, send_windows, BLOCKS))
+    return with_replies(sharded, whole.union(single), remove, schema)
 
 
 def repeated_bytes(docs: DataFrame, window: int) -> DataFrame:
