@@ -52,20 +52,25 @@ def death_text_quarantine(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- case panel
 
-def outbreak_measure_retype(spark: SparkSession, base_dir: str) -> DataFrame:
+def retyped_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The case panel with death counts as integers; every input row kept."""
     return retype_deaths(_cases(spark, base_dir)).select(
         "location", "continent", "report_date", "population", "total_cases", "new_cases",
         "total_deaths", "new_deaths")
 
 
+def outbreak_measure_retype(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the retyping job, which also writes the quarantine, and return the panel."""
+    return spark.read.parquet(outbreak_retype_job(spark, base_dir)["panel"])
+
+
 def outbreak_retype_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict:
     """Write the retyped panel and the quarantine of unparsable death texts; return
     the output paths and the number of quarantined values."""
-    out_dir = out_dir or output_path(spark, "outbreak_retyped")
+    out_dir = out_dir or output_path(spark, "outbreak_retyped", fresh=True)
     cases = _cases(spark, base_dir)
     death_text_quarantine(cases).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    outbreak_measure_retype(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/panel")
+    retyped_panel(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/panel")
     n_bad = spark.read.parquet(f"{out_dir}/quarantine").count()
     return {"panel": f"{out_dir}/panel", "quarantine": f"{out_dir}/quarantine", "n_quarantined": n_bad}
 
@@ -262,12 +267,17 @@ def coverage_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_coverage_table(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> dict:
-    """The whole coverage job: count dose texts that do not parse, drop and recreate
-    the typed coverage table, write every joined row (roll-ups included)."""
-    table_dir = table_dir or output_path(spark, "vaccination_coverage")
-    n_bad = _doses(spark, base_dir).where(unparsable_text("new_vaccinations")).count()
+    """The whole coverage job: write every joined row (roll-ups included) as the typed
+    coverage table, and the dose texts that do not parse, with their number of reports,
+    beside it. Each run has its own folder, so earlier results stay readable."""
+    table_dir = table_dir or output_path(spark, "vaccination_coverage", fresh=True)
+    rejected = f"{table_dir}_unparsable"
+    (_doses(spark, base_dir).where(unparsable_text("new_vaccinations"))
+        .groupBy(F.col("new_vaccinations").alias("text")).agg(F.count(F.lit(1)).alias("n_reports"))
+        .write.mode("overwrite").parquet(rejected))
     coverage_table_rows(spark, base_dir).write.mode("overwrite").parquet(table_dir)
-    return {"table": table_dir, "n_unparsable_doses": n_bad}
+    n_bad = spark.read.parquet(rejected).agg(F.coalesce(F.sum("n_reports"), F.lit(0))).first()[0]
+    return {"table": table_dir, "unparsable": rejected, "n_unparsable_doses": n_bad}
 
 
 def vaccination_coverage_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def property_sales_cleaning_job(spark: SparkSession, base_dir: str, out_dir: str
     """The whole cleaning job: write the cleaned table as a new table and the removed
     duplicates as a side output. The cleaned rows are written once and both outputs
     are selected from that copy, so the imputation runs once."""
-    out_dir = out_dir or output_path(spark, "property_sales_cleaned")
+    out_dir = out_dir or output_path(spark, "property_sales_cleaned", fresh=True)
     staged = f"{out_dir}/_staged"
     clean_property_sales(_sales(spark, base_dir)).write.mode("overwrite").parquet(staged)
     cleaned = spark.read.parquet(staged)

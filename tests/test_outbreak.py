@@ -56,3 +56,10 @@ def test_round_half_away(spark):
     rows = [(0.125,), (-0.125,), (2.5,), (None,), (1.0 / 3,)]
     got = [r[0] for r in spark.createDataFrame(rows, "x double").select(round_half_away("x", 2)).collect()]
     assert got == [0.13, -0.13, 2.5, None, 0.33]
+
+
+def test_a_later_run_leaves_earlier_results_readable(spark, sf001):
+    table = ob.vaccination_coverage_table(spark, sf001)
+    n = table.count()
+    ob.home_coverage_whole_percent(spark, sf001).count()
+    assert table.count() == n
