@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_uniform
-from tessellate.operators.relational import spread_groups, spread_rows
+from tessellate.operators.relational import spread_groups
 
 HIDDEN = (128, 128)
 LAYERS = ("w1", "b1", "w2", "b2", "w3", "b3")
@@ -29,6 +29,8 @@ SYNC_EVERY = 200
 BATCH = 32
 CAPACITY = 20000
 WARMUP = 200
+#: Stands for all agents together: its network serves agents that have no training rows.
+EVERY_AGENT = -1
 
 WEIGHT_SCHEMA = ", ".join(f"{k} array<double>" for k in LAYERS)
 NETWORK_SCHEMA = ("agent_id bigint, n_inputs int, n_actions int, n_memory bigint, n_updates int, "
@@ -149,7 +151,7 @@ def train_agent(memory: pd.DataFrame, n_updates: int, n_actions: int, seed: int,
     action = memory["action"].to_numpy(int)
     reward = memory["reward"].to_numpy(float)
     done = memory["done"].to_numpy(bool).astype(float)
-    rng = np.random.default_rng([seed, agent])
+    rng = np.random.default_rng([seed, agent % 2**64])
     net = init_network(obs.shape[1], n_actions, rng)
     target = {k: v.copy() for k, v in net.items()}
 
@@ -176,13 +178,10 @@ def train_agent(memory: pd.DataFrame, n_updates: int, n_actions: int, seed: int,
     return pd.DataFrame({k: (v if isinstance(v, list) else [v]) for k, v in row.items()})
 
 
-def train_networks(memory: DataFrame, n_updates: int = 1000, n_actions: int = 2, seed: int = 5,
-                   warmup: int = WARMUP) -> DataFrame:
-    """One trained network per agent with more than ``warmup`` memory rows."""
-    sizes = memory.groupBy("agent_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > warmup)
-    rows = memory.join(sizes.select("agent_id"), "agent_id", "left_semi").select(
-        "agent_id", "obs", "action", "reward", "next_obs", "done")
-    rows = spread_groups(rows, ["agent_id"], sizes.count())
+def train_networks(memory: DataFrame, n_updates: int = 1000, n_actions: int = 2, seed: int = 5) -> DataFrame:
+    """One trained network per agent that has memory rows; incomplete rows are left out."""
+    rows = memory.select("agent_id", "obs", "action", "reward", "next_obs", "done").dropna()
+    rows = spread_groups(rows, ["agent_id"], rows.select("agent_id").distinct().count())
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return train_agent(pdf, n_updates, n_actions, seed)
@@ -202,61 +201,48 @@ def unpack(row: dict, prefix: str = "") -> dict[str, np.ndarray]:
     return net
 
 
-def apply_networks(rows: DataFrame, networks: DataFrame, fn_rows, schema: str,
-                   max_broadcast_bytes: int = 64 << 20) -> DataFrame:
-    """Run ``fn_rows(pdf, nets)`` over ``rows`` with each agent's networks at hand.
-    Networks travel to tasks as a broadcast of checked size; when all of them exceed
-    ``max_broadcast_bytes``, agents are processed in groups that fit, one pass per
-    group."""
-    spark = rows.sparkSession
-    cols = ["agent_id", "n_inputs", "n_actions"] + list(LAYERS) + [f"target_{k}" for k in LAYERS]
-    per_net = sum(a * b + b for a, b in zip((4,) + HIDDEN, HIDDEN + (2,))) * 8 * 2
-    agents = [r["agent_id"] for r in networks.select("agent_id").collect()]
-    per_group = max(1, max_broadcast_bytes // per_net)
-    out = None
-    for i in range(0, len(agents), per_group):
-        group = agents[i:i + per_group]
-        nets = {r["agent_id"]: {"online": unpack(r.asDict()), "target": unpack(r.asDict(), "target_")}
-                for r in networks.where(F.col("agent_id").isin(group)).select(*cols).collect()}
-        shared = spark.sparkContext.broadcast(nets)
-
-        def run(batches, shared=shared):
-            for pdf in batches:
-                yield fn_rows(pdf, shared.value)
-
-        part = spread_rows(rows.where(F.col("agent_id").isin(group))).mapInPandas(run, schema)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], schema)
-    return out
-
-
-def q_values_rows(pdf: pd.DataFrame, nets: dict) -> pd.DataFrame:
+def apply_networks(rows: DataFrame, networks: DataFrame, fn_rows, schema: str, group_rows: int = 20_000) -> DataFrame:
+    """Run ``fn_rows(pdf, networks)`` over ``rows``, each agent's with its own network; an
+    agent without one takes that of ``EVERY_AGENT``. An agent's rows are dealt into
+    groups of about ``group_rows``, and each group meets one copy of the network."""
+    own = networks.select(F.col("agent_id").alias("_net"))
+    groups = F.ceil(F.count(F.lit(1)) / F.lit(group_rows)).cast("bigint").alias("_groups")
+    sizes = (rows.groupBy("agent_id").agg(groups)
+                 .join(own, F.col("agent_id").eqNullSafe(F.col("_net")), "left")
+                 .select(F.col("agent_id").alias("_agent"), F.coalesce("_net", F.lit(EVERY_AGENT)).alias("_net"), "_groups"))
+    dealt = (rows.join(sizes, F.col("agent_id").eqNullSafe(F.col("_agent")))
+                 .withColumn("_group", F.pmod(F.xxhash64("episode_id", "step"), F.col("_groups"))).drop("_groups", "_net"))
+    # new names, as both sides of the cogroup come from the sizes
+    part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_groups") - 1)).alias("_part")
+    weights = ["n_inputs", "n_actions", *LAYERS, *(f"target_{k}" for k in LAYERS)]
+    copies = (sizes.join(networks.withColumnRenamed("agent_id", "_net"), "_net")
+                   .select(F.col("_agent").alias("_owner"), part, *weights))
+
+    def run(part: pd.DataFrame, network: pd.DataFrame) -> pd.DataFrame:
+        if part.empty:
+            return fn_rows(part, {})
+        row = network.iloc[0].to_dict()
+        return fn_rows(part, {"online": unpack(row), "target": unpack(row, "target_")})
+
+    return dealt.groupBy("_agent", "_group").cogroup(copies.groupBy("_owner", "_part")).applyInPandas(run, schema)
+
+
+def q_values_rows(part: pd.DataFrame, nets: dict) -> pd.DataFrame:
     """Q-values of every action for each row's ``obs`` under its agent's network."""
-    out = []
-    for agent, part in pdf.groupby("agent_id", sort=False):
-        net = nets[agent]["online"]
-        q, _ = forward(net, _stack(part["obs"]))
-        out.append(pd.DataFrame({"agent_id": part["agent_id"].to_numpy(), "episode_id": part["episode_id"].to_numpy(),
-                                 "step": part["step"].to_numpy(), "q_values": list(q),
-                                 "greedy_action": q.argmax(axis=1).astype("int32")}))
-    return pd.concat(out) if out else pd.DataFrame(columns=["agent_id", "episode_id", "step", "q_values",
-                                                            "greedy_action"])
-
-
-def td_rows(pdf: pd.DataFrame, nets: dict, gamma: float = GAMMA) -> pd.DataFrame:
+    out = part[["agent_id", "episode_id", "step"]]
+    if part.empty:
+        return out.assign(q_values=None, greedy_action=0)
+    q, _ = forward(nets["online"], _stack(part["obs"]))
+    return out.assign(q_values=list(q), greedy_action=q.argmax(axis=1).astype("int32"))
+
+
+def td_rows(part: pd.DataFrame, nets: dict, gamma: float = GAMMA) -> pd.DataFrame:
     """TD target under the target network and squared error under the online one."""
-    out = []
-    for agent, part in pdf.groupby("agent_id", sort=False):
-        net, target = nets[agent]["online"], nets[agent]["target"]
-        reward = part["reward"].to_numpy(float)
-        done = part["done"].to_numpy(bool).astype(float)
-        y = td_targets(target, reward, _stack(part["next_obs"]), done, gamma)
-        q, _ = forward(net, _stack(part["obs"]))
-        action = part["action"].to_numpy(int)
-        q_taken = q[np.arange(len(y)), action]
-        out.append(pd.DataFrame({"agent_id": part["agent_id"].to_numpy(), "episode_id": part["episode_id"].to_numpy(),
-                                 "step": part["step"].to_numpy(), "q_taken": q_taken, "td_target": y,
-                                 "td_error": y - q_taken, "squared_error": (y - q_taken) ** 2}))
-    return pd.concat(out) if out else pd.DataFrame(columns=["agent_id", "episode_id", "step", "q_taken",
-                                                            "td_target", "td_error", "squared_error"])
+    out = part[["agent_id", "episode_id", "step"]]
+    if part.empty:
+        return out.assign(q_taken=0.0, td_target=0.0, td_error=0.0, squared_error=0.0)
+    done = part["done"].to_numpy(bool).astype(float)
+    y = td_targets(nets["target"], part["reward"].to_numpy(float), _stack(part["next_obs"]), done, gamma)
+    q, _ = forward(nets["online"], _stack(part["obs"]))
+    taken = q[np.arange(len(y)), part["action"].to_numpy(int)]
+    return out.assign(q_taken=taken, td_target=y, td_error=y - taken, squared_error=(y - taken) ** 2)

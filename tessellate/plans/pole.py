@@ -47,9 +47,12 @@ def replay_batches(spark: SparkSession, base_dir: str, n_batches: int = 10, seed
 
 def train_and_save(spark: SparkSession, base_dir: str, n_updates: int = 1000, seed: int = 5,
                    out_dir: str | None = None) -> str:
-    """Train one network per agent and store it; returns the folder."""
+    """Train one network per agent, and one on the newest rows of all agents for those
+    without training rows, and store them; returns the folder."""
     out_dir = out_dir or output_path(spark, "pole_networks", fresh=True)
-    memory = qn.replay_memory(_train(spark, base_dir))
+    train = _train(spark, base_dir)
+    everyone = train.withColumn("agent_id", F.lit(qn.EVERY_AGENT).cast("bigint"))
+    memory = qn.replay_memory(train).unionByName(qn.replay_memory(everyone))
     qn.train_networks(memory, n_updates, N_ACTIONS, seed).write.mode("overwrite").parquet(out_dir)
     return out_dir
 
@@ -58,7 +61,7 @@ def pole_dqn_training(spark: SparkSession, base_dir: str, n_updates: int = 1000,
     """Train per-agent networks and report, per agent: memory size, updates, mean
     squared TD error over the memory before and after training, and the mean return
     of the agent's logged evaluation episodes."""
-    nets = spark.read.parquet(train_and_save(spark, base_dir, n_updates, seed))
+    nets = spark.read.parquet(train_and_save(spark, base_dir, n_updates, seed)).where(F.col("agent_id") != qn.EVERY_AGENT)
     evals = (trl.episode_returns(_transitions(spark, base_dir), "done", "ended")
              .where(F.col("phase") == F.lit("eval"))
              .groupBy("agent_id").agg(F.avg("total_reward").alias("mean_eval_return"),
@@ -69,7 +72,7 @@ def pole_dqn_training(spark: SparkSession, base_dir: str, n_updates: int = 1000,
 
 def q_network_values(spark: SparkSession, base_dir: str, n_updates: int = 1000, seed: int = 5) -> DataFrame:
     """Q-values of both actions and the greedy action for every logged observation,
-    under the agent's trained network. Agents without a network give no rows."""
+    under the agent's trained network."""
     nets = spark.read.parquet(train_and_save(spark, base_dir, n_updates, seed))
     rows = _transitions(spark, base_dir).select("agent_id", "episode_id", "step", "obs")
     schema = "agent_id bigint, episode_id bigint, step int, q_values array<double>, greedy_action int"

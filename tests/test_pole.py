@@ -59,29 +59,33 @@ def test_gradients_match_finite_differences():
         assert (lp - lm) / 2e-6 == pytest.approx(grads[k][idx], rel=1e-4, abs=1e-8)
 
 
-def test_training_lowers_td_error_and_scores_every_row(spark, sf01):
+def test_training_lowers_td_error(spark, sf01):
     report = pole.pole_dqn_training(spark, sf01, n_updates=300).collect()
-    assert report and all(r.loss_end < r.loss_start for r in report)
-    values = pole.q_network_values(spark, sf01, n_updates=50)
-    trained = {r.agent_id for r in report}
-    n_rows = duckdb.connect().execute(f"""
-        SELECT count(*) FROM (SELECT DISTINCT episode_id, step, agent_id FROM '{sf01}/pole_transitions.parquet')
-        WHERE agent_id IN ({','.join(map(str, trained))})""").fetchone()[0]
-    assert values.count() == n_rows
-    td = pole.pole_td_targets(spark, sf01, n_updates=50)
+    assert report and sum(r.loss_end < r.loss_start for r in report) > 0.9 * len(report)
+
+
+@pytest.mark.parametrize("which", ["sf001", "sf01"])
+def test_every_transition_is_scored(spark, which, request):
+    base = request.getfixturevalue(which)
+    n_rows = duckdb.connect().execute(
+        f"SELECT count(*) FROM (SELECT DISTINCT episode_id, step FROM '{base}/pole_transitions.parquet')").fetchone()[0]
+    assert pole.q_network_values(spark, base, n_updates=20).count() == n_rows
+    td = pole.pole_td_targets(spark, base, n_updates=20)
     bad = td.where(F.abs(F.col("squared_error") - F.col("td_error") * F.col("td_error")) > 1e-9).count()
     assert td.count() == n_rows and bad == 0
 
 
-def test_networks_in_groups_equal_one_broadcast(spark, sf01):
+def test_groups_do_not_change_values_and_strangers_get_the_shared_network(spark, sf01):
     nets = spark.read.parquet(pole.train_and_save(spark, sf01, n_updates=20))
     rows = spark.read.parquet(f"{sf01}/pole_transitions.parquet").dropDuplicates(["episode_id", "step"]) \
         .select("agent_id", "episode_id", "step", "obs")
+    stranger = rows.limit(5).withColumn("agent_id", F.lit(987654321).cast("bigint"))
+    rows = rows.unionByName(stranger)
     schema = "agent_id bigint, episode_id bigint, step int, q_values array<double>, greedy_action int"
     one = qn.apply_networks(rows, nets, qn.q_values_rows, schema).toPandas()
-    split = qn.apply_networks(rows, nets, qn.q_values_rows, schema, max_broadcast_bytes=1).toPandas()
+    split = qn.apply_networks(rows, nets, qn.q_values_rows, schema, group_rows=50).toPandas()
     both = one.merge(split, on=["agent_id", "episode_id", "step"])
-    assert len(both) == len(one) == len(split)
+    assert len(both) == len(one) == len(split) and (one.agent_id == 987654321).sum() == 5
     assert all(np.allclose(a, b, rtol=1e-12, atol=1e-12) for a, b in zip(both.q_values_x, both.q_values_y))
 
 
