@@ -244,11 +244,11 @@ def cumulative_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:
                              "new_vaccinations", "cumulative_vaccinations")
 
 
-def _coverage_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Doses joined to the case panel on location and day, with running totals taken
-    after the join; roll-ups kept."""
+def _coverage_rows(spark: SparkSession, base_dir: str, measures=("population",)) -> DataFrame:
+    """Doses joined to the case panel's ``measures`` on location and day, with running
+    totals taken after the join; roll-ups kept."""
     doses = dose_reports(spark, base_dir)
-    cases = rel.dedupe_copies(_cases(spark, base_dir).select("location", "report_date", "population"),
+    cases = rel.dedupe_copies(_cases(spark, base_dir).select("location", "report_date", *measures),
                               PANEL_KEY)
     joined = doses.join(cases, on=PANEL_KEY, how="inner")
     return rel.running_total(joined, "location", "report_date", "new_vaccinations",
@@ -286,10 +286,11 @@ def vaccination_coverage_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(info["table"])
 
 
-def coverage_view_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = rel.detail_rows(_coverage_rows(spark, base_dir))
+def coverage_view_rows(spark: SparkSession, base_dir: str, measures=()) -> DataFrame:
+    """Country rows with percent of population covered, and more ``measures`` of the case panel."""
+    df = rel.detail_rows(_coverage_rows(spark, base_dir, ("population", *measures)))
     return df.select("continent", "location", "report_date", "population", "new_vaccinations",
-                     "cumulative_vaccinations",
+                     "cumulative_vaccinations", *measures,
                      percent("cumulative_vaccinations", "population", 2).alias("coverage_percent"))
 
 
