@@ -322,3 +322,66 @@ def epsilon_greedy(states: DataFrame, policy: DataFrame, epsilon: float, n_actio
     greedy = F.coalesce(F.col("greedy_action"), F.lit(0))
     return indexed.withColumns({"epsilon": rate, "explored": explore,
                                 "behaviour_action": F.when(explore, rand_action).otherwise(greedy)})
+
+
+# ---------------------------------------------------------------- policy values
+
+def outcome_model(outcomes: DataFrame, n_states: int, n_actions: int = N_ACTIONS):
+    """Mean reward, chance of each next state (a finished episode has none) and whether it
+    was logged, per (state, action), from outcome counts: one row per state, action, next
+    state and end, so the state space bounds what is collected."""
+    reward = np.zeros((n_states, n_actions))
+    follow = np.zeros((n_states, n_actions, n_states))
+    n = np.zeros((n_states, n_actions))
+    for r in outcomes.collect():
+        n[r.state, r.action] += r.n
+        reward[r.state, r.action] += r.reward
+        if not r.done:
+            follow[r.state, r.action, r.next_state] += r.n
+    seen = np.maximum(n, 1)
+    return reward / seen, follow / seen[..., None], n > 0
+
+
+def _policy_value(policy: np.ndarray, reward: np.ndarray, follow: np.ndarray, gamma: float) -> np.ndarray:
+    """Value per state of a policy given as action chances per state."""
+    chances = np.einsum("sa,sat->st", policy, follow)
+    return np.linalg.solve(np.eye(len(policy)) - gamma * chances, (policy * reward).sum(axis=1))
+
+
+def best_values(reward, follow, logged, gamma: float = GAMMA) -> np.ndarray:
+    """Value per state of the best policy among logged pairs, by policy iteration; a state
+    without any is worth 0."""
+    policy = np.zeros(reward.shape)
+    has_any = logged.any(axis=1)
+    while True:
+        value = _policy_value(policy, reward, follow, gamma)
+        worth = np.where(logged, reward + gamma * follow @ value, -np.inf)
+        current = np.where(policy.any(axis=1), np.where(policy > 0, worth, -np.inf).max(axis=1), -np.inf)
+        better = has_any & (worth.max(axis=1) > current + 1e-10)
+        if not better.any():
+            return value
+        policy[better] = np.eye(reward.shape[1])[worth.argmax(axis=1)[better]]
+
+
+def policy_values(q: DataFrame, agents: DataFrame, reward, follow, logged, gamma: float = GAMMA,
+                  tie: float = 1e-9) -> DataFrame:
+    """Value of each agent's greedy policy in every state; actions within ``tie`` of the
+    best are equally likely, and an agent without a table picks any. One small linear
+    system per agent, solved where its table lies."""
+    n_states, n_actions = reward.shape
+    best = best_values(reward, follow, logged, gamma)
+    cells = q.groupBy("agent_id").agg(F.collect_list(F.struct("state", "action", "q")).alias("cells"))
+
+    def solve(batches):
+        for pdf in batches:
+            for agent, mine in zip(pdf["agent_id"], pdf["cells"]):
+                table = np.zeros((n_states, n_actions))
+                for cell in mine if mine is not None else ():
+                    table[cell["state"], cell["action"]] = cell["q"]
+                greedy = table >= table.max(axis=1, keepdims=True) - tie
+                value = _policy_value(greedy / greedy.sum(axis=1, keepdims=True), reward, follow, gamma)
+                yield pd.DataFrame({"agent_id": agent, "state": np.arange(n_states, dtype=np.int32),
+                                    "value": value, "best_value": best})
+
+    return agents.join(cells, "agent_id", "left").mapInPandas(
+        solve, "agent_id bigint, state int, value double, best_value double")

@@ -10,7 +10,7 @@ from tessellate.plans import grid
 from tessellate.streaming import q_stream
 from tests.oracle import assert_same
 
-SQL = ["grid_episode_returns", "grid_evaluation_curve", "grid_transitions_build"]
+SQL = ["grid_episode_returns", "grid_evaluation_curve", "grid_transitions_build", "agent_state_visit_counts"]
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -185,3 +185,27 @@ def test_decaying_epsilon_follows_logged_order(spark, odd):
     assert len(both) == len(out) == len(steps)
     want = np.maximum(0.01, 0.5 - both.t * 0.001)
     assert np.allclose(both.epsilon, want)
+
+
+def test_policy_values_satisfy_their_equations(spark, odd):
+    got = grid.grid_policy_offline_value(spark, odd).toPandas()
+    steps = duckdb.connect().execute(
+        f"SELECT DISTINCT ON (episode_id, step) * FROM '{odd}/grid_steps.parquet'").df()
+    q = {(r.agent_id, r.state, r.action): r.q for r in grid.grid_q_learning(spark, odd).collect()}
+    outcomes = {k: list(zip(g.reward, g.next_state, g.done)) for k, g in steps.groupby(["state", "action"])}
+    best = dict(zip(got.state, got.best_value))
+    assert set(got.agent_id) == set(steps.agent_id) and len(got) == 48 * steps.agent_id.nunique()
+
+    def worth(state, action, value):
+        seen = outcomes.get((state, action), [])
+        return sum(r + (0 if done else 0.9 * value[t]) for r, t, done in seen) / max(1, len(seen))
+
+    for agent, rows in got.groupby("agent_id"):
+        value = dict(zip(rows.state, rows.value))
+        for state in range(48):
+            table = [q.get((agent, state, a), 0.0) for a in range(4)]
+            picks = [a for a in range(4) if table[a] >= max(table) - 1e-9]
+            assert value[state] == pytest.approx(sum(worth(state, a, value) for a in picks) / len(picks), abs=1e-6)
+    for state in range(48):
+        options = [worth(state, a, best) for a in range(4) if (state, a) in outcomes]
+        assert best[state] == pytest.approx(max(options, default=0.0), abs=1e-6)
