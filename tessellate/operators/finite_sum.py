@@ -10,15 +10,14 @@ Trainers follow one stochastic gradient path per run: x <- x - step_k grad f_i(x
 with rows visited in one of three schemes per epoch (independent draws with
 replacement, a fresh permutation, or flip-flop: a permutation on odd epochs and the
 previous epoch reversed on even ones). A path is sequential, so the table is split
-into shards; each (shard, run block) group follows its paths over the shard's rows in
-one pandas call, vectorised across runs, and the shard results are averaged by row
-count. With one shard the path is the plain recurrence.
+into a fixed number of shards; each shard follows its paths over its rows in one pandas
+call, vectorised across runs, and the shard results are averaged by row count. The number
+of shards is a parameter that never follows the size of the table: raise it with the table
+so that a shard fits in a task. With one shard the path is the plain recurrence.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +32,7 @@ DECAY_POWER = 0.75
 SCHEMES = ("replacement", "reshuffle", "flipflop")
 METHODS = SCHEMES + ("debiased",)
 METHOD_CODES = {m: i + 1 for i, m in enumerate(METHODS)}
+SHARDS = 8
 
 
 def step_size(step, epoch: int) -> float:
@@ -241,28 +241,21 @@ def shard_of(seed: int, n_shards: int, id_col: str):
     return seeded_bucket(seed, "shard", n_shards, id_col)
 
 
-def default_shards(n_rows: int, max_rows: int = 1_000_000) -> int:
-    """Enough shards that no group holds more than ``max_rows`` rows."""
-    return max(1, math.ceil(n_rows / max_rows))
-
-
 RESULT_SCHEMA = ("method string, run int, step string, epoch int, shard int, n_rows bigint, "
                  "params array<double>, avg_params array<double>, corrected array<double>")
 
 
 def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, seed: int,
-                n_shards: int | None = None, run_blocks: int = 1, lam: float = LAMBDA,
-                id_col: str = "point_id") -> DataFrame:
+                n_shards: int = SHARDS, run_blocks: int = 1, lam: float = LAMBDA,
+                id_col: str = "point_id", last_only: bool = False) -> DataFrame:
     """Train every run of ``runs`` (columns method, run, step) on ``rows``.
 
     ``kind`` is 'logistic' (columns x, label) or 'quadratic' (columns a, q). Rows are
-    split into shards by a seeded hash of ``id_col``; the runs are split into
-    ``run_blocks`` blocks trained in parallel, each block holding a copy of its
-    shard. Returns per (method, run, step, epoch) the row-count weighted average of
+    split into shards by a seeded hash of ``id_col``. Studies of single paths (one shard)
+    have no rows to split, so they split their runs into ``run_blocks`` blocks instead, each
+    with its own copy of the rows. ``last_only`` leaves out all epochs but the last. Returns per (method, run, step, epoch) the row-count weighted average of
     the shard iterates and of their running averages (and the de-biased average on
     the last epoch)."""
-    n = rows.count()
-    n_shards = n_shards or default_shards(n)
     # contiguous slices of the runs ordered by method and step, so that a block
     # mostly follows a single method
     runs = runs.sort_values(["method", "step", "run"]).reset_index(drop=True)
@@ -292,7 +285,7 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
             seeds = [[seed, int(r["run"]), shard, METHOD_CODES[method]] for r in group]
             scheme = "reshuffle" if method == "debiased" else method
             paths = follow_paths(obj, scheme, steps, epochs, seeds, debias=(method == "debiased"))
-            for k, x, avg, corrected in paths:
+            for k, x, avg, corrected in paths[-1:] if last_only else paths:
                 for i, r in enumerate(group):
                     out.append((method, int(r["run"]), str(r["step"]), k, shard, obj.n, x[i].tolist(),
                                 avg[i].tolist(), None if corrected is None else corrected[i].tolist()))
@@ -305,30 +298,22 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
     return average_shards(per_shard)
 
 
-def _add_arrays(col: str, d: F.Column) -> F.Column:
-    """Element-wise sum of the non-NULL arrays of a group (one per shard)."""
-    return F.aggregate(F.collect_list(col), F.array_repeat(F.lit(0.0), d),
-                       lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-
-
 def average_shards(per_shard: DataFrame) -> DataFrame:
-    """Row-count weighted average of shard arrays per (method, run, step, epoch)."""
+    """Row-count weighted average of shard arrays per (method, run, step, epoch), summed by
+    position, so that shards are merged before the shuffle."""
     keys = ["method", "run", "step", "epoch"]
-    weight = F.col("n_rows").cast("double")
-    weighted = per_shard.select(
-        *keys, "n_rows",
-        *[F.transform(F.col(c), lambda v: v * weight).alias(f"_w_{c}") for c in ("params", "avg_params", "corrected")])
-    d = F.size(F.first("_w_params"))
-    agg = weighted.groupBy(*keys).agg(
-        F.sum("n_rows").alias("_n"), _add_arrays("_w_params", d).alias("_p"),
-        _add_arrays("_w_avg_params", d).alias("_a"),
-        F.when(F.count("_w_corrected") > 0, _add_arrays("_w_corrected", d)).alias("_c"))
-
-    def scale(c):
-        return F.transform(F.col(c), lambda v: v / F.col("_n").cast("double"))
-
-    return agg.select(*keys, F.col("_n").alias("n_rows"), scale("_p").alias("params"),
-                      scale("_a").alias("avg_params"), F.when(F.col("_c").isNotNull(), scale("_c")).alias("corrected"))
+    arrays = ["params", "avg_params", "corrected"]
+    by_position = per_shard.select(*keys, "n_rows", F.posexplode(F.arrays_zip(
+        "params", "avg_params", F.coalesce("corrected", F.array().cast("array<double>")).alias("corrected"))))
+    means = by_position.groupBy(*keys, "pos").agg(
+        F.sum("n_rows").alias("n_rows"),
+        *[(F.sum(F.col("col")[c] * F.col("n_rows")) / F.sum("n_rows")).alias(c) for c in arrays])
+    entries = F.sort_array(F.collect_list(F.struct("pos", *arrays)))
+    out = means.groupBy(*keys).agg(F.first("n_rows").alias("n_rows"), entries.alias("entries"))
+    whole = F.col("entries")["corrected"]
+    return out.select(*keys, "n_rows", F.col("entries")["params"].alias("params"),
+                      F.col("entries")["avg_params"].alias("avg_params"),
+                      F.when(whole[0].isNotNull(), whole).alias("corrected"))
 
 
 def squared_distance_db(col: str, optimum) -> F.Column:

@@ -7,14 +7,18 @@ distance to the optimum.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_uniform
 from tessellate.operators import finite_sum as fs
+from tessellate.operators import reports
 from tessellate.operators.selection import with_position
+from tessellate.session import output_path
 from tessellate.sources import scan_table
 
 LAMBDA = fs.LAMBDA
@@ -113,12 +117,13 @@ def epoch_visit_order(spark: SparkSession, base_dir: str, epochs: int = 2, seed:
 
 # ---------------------------------------------------------------- trainers
 
-def _trained(spark, base_dir, kind, methods, steps, replicates, epochs, seed, shards, run_blocks=1):
+def _trained(spark, base_dir, kind, methods, steps, replicates, epochs, seed, shards, run_blocks=1, last_only=False):
     runs = pd.DataFrame([(m, r, str(s)) for m in methods for s in steps for r in range(1, replicates + 1)],
                         columns=["method", "run", "step"])
     rows = _points(spark, base_dir) if kind == "logistic" else _terms(spark, base_dir)
     id_col = "point_id" if kind == "logistic" else "term_id"
-    return fs.train_paths(rows, kind, runs, epochs, seed, shards, run_blocks, id_col=id_col)
+    return fs.train_paths(rows, kind, runs, epochs, seed, shards, run_blocks, id_col=id_col,
+                          last_only=last_only)
 
 
 def _logistic_trainer(spark, base_dir, method, epochs, step, seed, shards):
@@ -129,35 +134,36 @@ def _logistic_trainer(spark, base_dir, method, epochs, step, seed, shards):
                       fs.squared_distance_db("avg_params", beta).alias("avg_params_db"))
 
 
-def sgd_with_replacement(spark: SparkSession, base_dir: str, epochs: int = 10, step="decay", seed: int = 1,
-                         shards: int | None = None) -> DataFrame:
+def sgd_with_replacement(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
+                         shards: int = fs.SHARDS) -> DataFrame:
     """Rows drawn with replacement each epoch; per epoch the iterate, the running
     mean of end-of-epoch iterates and both distances to the optimum in dB."""
     return _logistic_trainer(spark, base_dir, "replacement", epochs, step, seed, shards)
 
 
-def random_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 10, step="decay", seed: int = 1,
-                         shards: int | None = None) -> DataFrame:
+def random_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
+                         shards: int = fs.SHARDS) -> DataFrame:
     """Every row once per epoch in a fresh order; per-epoch iterates and averages."""
     return _logistic_trainer(spark, base_dir, "reshuffle", epochs, step, seed, shards)
 
 
-def flipflop_sgd(spark: SparkSession, base_dir: str, epochs: int = 10, step="decay", seed: int = 1,
-                 shards: int | None = None) -> DataFrame:
+def flipflop_sgd(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
+                 shards: int = fs.SHARDS) -> DataFrame:
     """Odd epochs walk a fresh permutation, even epochs walk it backwards."""
     return _logistic_trainer(spark, base_dir, "flipflop", epochs, step, seed, shards)
 
 
-def debiased_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 10, step="decay", seed: int = 1,
-                           shards: int | None = None) -> DataFrame:
+def debiased_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
+                           shards: int = fs.SHARDS) -> DataFrame:
     """Reshuffling with start-of-epoch averaging and the Hessian correction of the
-    final average, on both objectives. The last epoch carries ``corrected`` and
+    final average, on both objectives: sharded over the rows of the logistic sample, one
+    path over the quadratic terms, which share no common minimiser. The last epoch carries ``corrected`` and
     its distance to the optimum in dB."""
     beta, _ = logistic_optimum(spark, base_dir)
     x_star, _ = quadratic_optimum(spark, base_dir)
     parts = []
-    for kind, opt in (("logistic", beta), ("quadratic", x_star)):
-        out = _trained(spark, base_dir, kind, ["debiased"], [step], 1, epochs, seed, shards)
+    for kind, opt, n_shards in (("logistic", beta, shards), ("quadratic", x_star, 1)):
+        out = _trained(spark, base_dir, kind, ["debiased"], [step], 1, epochs, seed, n_shards)
         parts.append(out.select(F.lit(kind).alias("objective"), "epoch", "params", "avg_params", "corrected",
                                 fs.squared_distance_db("avg_params", opt).alias("avg_params_db"),
                                 fs.squared_distance_db("corrected", opt).alias("corrected_db")))
@@ -166,17 +172,15 @@ def debiased_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 10,
 
 # ---------------------------------------------------------------- studies
 
-LOGISTIC_STEPS = (2e-4, 6e-4, 1e-3)
+LOGISTIC_STEPS = (2e-5, 4e-5, 6e-5, 8e-5, 1e-4, 2e-4, 4e-4, 6e-4, 8e-4, 1e-3)
 
 
-def logistic_optimizer_study(spark: SparkSession, base_dir: str, steps=LOGISTIC_STEPS, replicates: int = 3,
-                             epochs: int = 10, seed: int = 1, shards: int | None = None) -> DataFrame:
+def logistic_optimizer_study(spark: SparkSession, base_dir: str, steps=LOGISTIC_STEPS, replicates: int = 10,
+                             epochs: int = 20, seed: int = 1, shards: int = fs.SHARDS) -> DataFrame:
     """Four methods x step sizes x replicates on the logistic sample: per epoch the
     squared distance of the averaged iterate to the exact optimum, in dB (the
     de-biased method's last epoch uses its corrected average)."""
-    n_runs = len(fs.METHODS) * len(steps) * replicates
-    out = _trained(spark, base_dir, "logistic", list(fs.METHODS), list(steps), replicates, epochs, seed, shards,
-                   run_blocks=min(n_runs, 16))
+    out = _trained(spark, base_dir, "logistic", list(fs.METHODS), list(steps), replicates, epochs, seed, shards)
     beta, _ = logistic_optimum(spark, base_dir)
     best = F.coalesce(F.col("corrected"), F.col("avg_params"))
     return out.select("method", F.col("step").cast("double").alias("step_size"), F.col("run").alias("replicate"),
@@ -186,12 +190,11 @@ def logistic_optimizer_study(spark: SparkSession, base_dir: str, steps=LOGISTIC_
 
 
 def quadratic_optimizer_study(spark: SparkSession, base_dir: str, replicates: int = 500, epochs: int = 200,
-                              step="decay", seed: int = 1, shards: int | None = None,
-                              run_blocks: int = 8) -> DataFrame:
+                              step="decay", seed: int = 1, run_blocks: int = 8) -> DataFrame:
     """Four visit schemes, ``replicates`` runs of ``epochs`` epochs on the sum of
     quadratics: per method and epoch the mean and spread over runs of the dB squared
     distance of the averaged iterate to the exact minimiser."""
-    out = _trained(spark, base_dir, "quadratic", list(fs.METHODS), [step], replicates, epochs, seed, shards,
+    out = _trained(spark, base_dir, "quadratic", list(fs.METHODS), [step], replicates, epochs, seed, 1,
                    run_blocks=run_blocks)
     x_star, _ = quadratic_optimum(spark, base_dir)
     best = F.coalesce(F.col("corrected"), F.col("avg_params"))
@@ -202,6 +205,91 @@ def quadratic_optimizer_study(spark: SparkSession, base_dir: str, replicates: in
                                                  F.count(F.lit(1)).alias("n_runs"))
 
 
+# The names that reports give to the methods.
+METHOD_NAMES = {"replacement": "sgd", "reshuffle": "reshuffle", "flipflop": "flipflop", "debiased": "debiased"}
+
+
+def _method_name() -> Column:
+    return F.element_at(F.create_map(*[F.lit(v) for pair in METHOD_NAMES.items() for v in pair]), F.col("method"))
+
+
+def _with_gaps(df: DataFrame, col: str, x_star: np.ndarray, a_sum: np.ndarray) -> DataFrame:
+    """Adds ``deviation``, the squared distance of ``col`` to the minimiser, and ``excess``, the
+    objective's excess over the minimum: (x - x*)' A (x - x*), free of the rounding that a
+    difference of two large values has."""
+    gap = F.zip_with(col, F.array(*[F.lit(float(v)) for v in x_star]), lambda a, b: a - b)
+    rows = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in a_sum])
+
+    def dot(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, v: acc + v)
+
+    return df.withColumn("_gap", gap).withColumns({
+        "deviation": dot(F.col("_gap"), F.col("_gap")),
+        "excess": dot(F.col("_gap"), F.transform(rows, lambda row: dot(row, F.col("_gap"))))}).drop("_gap")
+
+
+def _decibels(col: str) -> Column:
+    """10 log10 of a positive value, else NULL."""
+    return F.when(F.col(col) > 0, 10 * F.log10(col))
+
+
+def _quadratic_paths(spark, base_dir, methods, replicates, epochs, seed, run_blocks, last_only=False) -> DataFrame:
+    """Averaged iterates (the corrected one where there is one) of single paths over all terms,
+    with their distance to the minimiser and to the minimum."""
+    _, a_sum, q_sum, r_sum = fs.quadratic_sums(_terms(spark, base_dir))
+    x_star, _ = fs.quadratic_minimizer(a_sum, q_sum, r_sum)
+    out = _trained(spark, base_dir, "quadratic", methods, ["decay"], replicates, epochs, seed, 1, run_blocks, last_only)
+    out = out.select(_method_name().alias("method"), "run", "epoch",
+                     F.coalesce("corrected", "avg_params").alias("average_x"))
+    return _with_gaps(out, "average_x", x_star, a_sum)
+
+
+def quadratic_suboptimality_curves(spark: SparkSession, base_dir: str, epochs: int = 2000, seed: int = 1) -> DataFrame:
+    """Long-run convergence of four methods on the sum of quadratics: per epoch the averaged
+    iterate and its distance to the minimum and to the minimiser, in decibels."""
+    methods = list(fs.METHODS)
+    return _quadratic_paths(spark, base_dir, methods, 1, epochs, seed, len(methods)).select(
+        "method", "epoch", "average_x", _decibels("excess").alias("suboptimality_db"),
+        _decibels("deviation").alias("deviation_db"))
+
+
+def optimizer_error_histogram(spark: SparkSession, base_dir: str, replicates: int = 500, epochs: int = 200,
+                              bins: int = 10, seed: int = 1) -> DataFrame:
+    """Distribution of the methods' final errors over many runs, on the distance to the
+    minimiser and on the squared distance to the minimum."""
+    final = _quadratic_paths(spark, base_dir, list(fs.METHODS), replicates, epochs, seed, 8, last_only=True)
+    errors = final.select("method", F.explode(F.create_map(
+        F.lit("minimizer"), "deviation", F.lit("objective"), F.col("excess") * F.col("excess"))).alias("metric", "error"))
+    stored = output_path(spark, "optimizer_errors", fresh=True)
+    errors.write.parquet(stored)  # the runs are long; bins and counts read them again
+    return reports.histogram(spark.read.parquet(stored), "method", "metric", "error", bins).select(
+        "method", "metric", "bin", "lower", "upper", F.col("n").alias("n_runs"), F.col("mean").alias("mean_error"))
+
+
+def reshuffle_suffix_averages(spark: SparkSession, base_dir: str, shares=(1.0, 0.5, 0.25, 0.1), epochs: int = 200,
+                              seed: int = 1) -> DataFrame:
+    """De-biased reshuffling on the sum of quadratics, averaged over the last share of epochs
+    only, before and after the correction."""
+    x_star, _ = quadratic_optimum(spark, base_dir)
+    stored = output_path(spark, "reshuffle_run", fresh=True)
+    _trained(spark, base_dir, "quadratic", ["debiased"], ["decay"], 1, epochs, seed, 1).write.parquet(stored)
+    run = spark.read.parquet(stored)
+    steps = [fs.step_size("decay", k) for k in range(1, epochs + 1)]
+    correction = run.where(F.col("corrected").isNotNull()).select("run", F.zip_with(
+        "corrected", "avg_params", lambda c, a: (c - a) / F.lit(float(np.mean(steps)))).alias("_unit"))
+    parts = []
+    for share in shares:
+        n = round(share * epochs)
+        mean_step = F.lit(float(np.mean(steps[epochs - n:])))
+        parts.append(reports.suffix_average(run, "run", "epoch", "avg_params", share).join(correction, "run").select(
+            F.lit(float(share)).alias("share"), F.lit(n).alias("n_epochs"), mean_step.alias("mean_step"),
+            F.col("suffix_avg").alias("average_x"),
+            F.zip_with("suffix_avg", "_unit", lambda a, u: a + mean_step * u).alias("corrected_x")))
+    return functools.reduce(DataFrame.unionByName, parts).withColumns({
+        "average_db": fs.squared_distance_db("average_x", x_star),
+        "corrected_db": fs.squared_distance_db("corrected_x", x_star)})
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 # Objective and gradient at beta = 0.1 in every coordinate: lam |beta|^2 / 2 = 0.01 and

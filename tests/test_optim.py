@@ -100,13 +100,66 @@ def test_vectorised_paths_equal_plain_loops(scheme):
             assert np.allclose(paths[k][2][r], np.mean(ends[:k + 1], axis=0))
 
 
-def test_debiasing_on_a_one_term_quadratic_is_exact():
-    # one term: H = 2A, grad = 2Ax + q; the correction lands on the minimiser
-    a = np.array([[[2.0]]])
-    q = np.array([[4.0]])
-    obj = fs.Quadratic(a, q)
-    paths = fs.follow_paths(obj, "reshuffle", np.array([[0.1, 0.1, 0.1]]), 3, [[1]], debias=True)
-    assert paths[-1][3] is not None and paths[0][3] is None
+def test_debiased_average_equals_a_plain_loop():
+    rng = np.random.default_rng(3)
+    a, q = np.stack([np.eye(2) * (i + 1) for i in range(5)]), rng.normal(size=(5, 2))
+    steps = [0.02, 0.01, 0.005]
+    got = fs.follow_paths(fs.Quadratic(a, q), "reshuffle", np.array([steps]), 3, [[7]], debias=True)
+    order, x, starts = np.random.default_rng([7]), np.zeros(2), []
+    for k, step in enumerate(steps):
+        starts.append(x)
+        hessian, bias = np.zeros((2, 2)), np.zeros(2)
+        for i in order.permutation(5):
+            gradient = 2 * a[i] @ x + q[i]
+            hessian, bias = hessian + 2 * a[i], bias + a[i] @ gradient
+            x = x - step * gradient
+        assert np.allclose(got[k][2][0], np.mean(starts, axis=0))
+    want = np.mean(starts, axis=0) + np.mean(steps) * np.linalg.solve(hessian, bias)
+    assert np.allclose(got[-1][3][0], want) and got[0][3] is None
+
+
+def test_trainers_spread_the_rows_over_shards(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/train_points.parquet")
+    shards = rows.select(fs.shard_of(1, fs.SHARDS, "point_id")).distinct().count()
+    assert shards == fs.SHARDS
+    last = optim.random_reshuffle_sgd(spark, sf01, epochs=1).first()
+    assert last.n_rows == rows.count()
+
+
+def test_quadratic_curves_end_below_their_start(spark, sf01):
+    got = optim.quadratic_suboptimality_curves(spark, sf01, epochs=50).toPandas()
+    rows = duckdb.connect().execute(f"SELECT a, q FROM '{sf01}/quadratic_terms.parquet'").fetchall()
+    a, q = sum(np.array(r[0]).reshape(20, 20) for r in rows), sum(np.array(r[1]) for r in rows)
+    best = np.linalg.solve(2 * a, -q)
+
+    def value(x):
+        return x @ a @ x + q @ x
+
+    assert sorted(got.groupby("method").epoch.count().items()) == [
+        ("debiased", 50), ("flipflop", 50), ("reshuffle", 50), ("sgd", 50)]
+    for r in got[got.epoch == 50].itertuples():
+        x = np.array(r.average_x)
+        assert r.suboptimality_db == pytest.approx(10 * np.log10(value(x) - value(best)), abs=1e-3)
+        assert r.deviation_db == pytest.approx(10 * np.log10(((x - best) ** 2).sum()), abs=1e-6)
+        assert r.suboptimality_db < 10 * np.log10(-value(best))
+
+
+def test_error_histogram_counts_every_run(spark, sf01):
+    got = optim.optimizer_error_histogram(spark, sf01, replicates=12, epochs=5).toPandas()
+    assert len(got) == 4 * 2 * 10 and got.groupby(["method", "metric"]).n_runs.sum().eq(12).all()
+    assert got[got.bin == 10].groupby("metric").n_runs.sum().gt(0).all()
+    for _, g in got.groupby(["method", "metric"]):
+        assert (g.lower * g.n_runs).sum() <= g.mean_error.iloc[0] * 12 * (1 + 1e-9) <= (g.upper * g.n_runs).sum() * (1 + 1e-8)
+
+
+def test_suffix_averages_share_one_correction(spark, sf01):
+    got = optim.reshuffle_suffix_averages(spark, sf01, epochs=20).toPandas().sort_values("share")
+    assert got.n_epochs.tolist() == [2, 5, 10, 20]
+    units = np.stack([(np.array(r.corrected_x) - np.array(r.average_x)) / r.mean_step for r in got.itertuples()])
+    assert np.allclose(units, units[0], rtol=1e-6)
+    starts = optim._trained(spark, sf01, "quadratic", ["debiased"], ["decay"], 1, 20, 1, 1).toPandas()
+    ends = np.stack(starts.sort_values("epoch").params)
+    assert np.allclose(got.average_x.iloc[0], ends[17:19].mean(axis=0))
 
 
 def test_shard_average_weights_by_rows(spark):
