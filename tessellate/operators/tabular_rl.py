@@ -194,9 +194,14 @@ def learn_in_chunks(rows: DataFrame, work_dir: str, saved: DataFrame | None = No
                     max_rows: int = 2_000_000, alpha: float = ALPHA, gamma: float = GAMMA,
                     n_actions: int = N_ACTIONS) -> DataFrame:
     """``learn_tables`` over consecutive time chunks, each chunk starting from the
-    tables written by the previous one, so lineage and task memory stay bounded.
+    tables written by the previous one, so lineage and task memory stay bounded. The rows
+    are written once, in time order and by day, so that a chunk reads only its own days.
     Returns the final tables read back from ``work_dir``."""
     spark = rows.sparkSession
+    cols = ["agent_id", *ORDER, "state", "action", "reward", "next_state", "done"] + ["next_action"] * sarsa
+    steps = rows.select(*cols, F.to_date("logged_at").alias("day"))
+    steps.repartitionByRange("logged_at").write.partitionBy("day").parquet(f"{work_dir}/steps")
+    rows = spark.read.schema(steps.schema).parquet(f"{work_dir}/steps")
     cuts = chunk_bounds(rows, max_rows)
     edges = [None] + cuts + [None]
     current = saved
@@ -204,9 +209,9 @@ def learn_in_chunks(rows: DataFrame, work_dir: str, saved: DataFrame | None = No
         lo, hi = edges[i], edges[i + 1]
         part = rows
         if lo is not None:
-            part = part.where(F.col("logged_at") >= F.lit(lo))
+            part = part.where((F.col("logged_at") >= F.lit(lo)) & (F.col("day") >= F.lit(lo.date())))
         if hi is not None:
-            part = part.where(F.col("logged_at") < F.lit(hi))
+            part = part.where((F.col("logged_at") < F.lit(hi)) & (F.col("day") <= F.lit(hi.date())))
         path = f"{work_dir}/chunk={i:05d}"
         learn_tables(part, current, sarsa, alpha, gamma, n_actions).write.mode("overwrite").parquet(path)
         current = spark.read.schema(TABLE_SCHEMA).parquet(path)

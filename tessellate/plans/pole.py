@@ -24,7 +24,7 @@ def _transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _transitions(spark, base_dir).where(F.col("phase") == F.lit("train"))
+    return trl.dedupe_steps(scan_table(spark, base_dir, "pole_transitions").where("phase = 'train'"))
 
 
 def pole_episode_returns(spark: SparkSession, base_dir: str) -> DataFrame:
