@@ -154,14 +154,14 @@ def quadratic_minimizer(a_sum, q_sum, r_sum) -> tuple[np.ndarray | None, float |
 
 class Logistic:
     def __init__(self, x, y, lam=LAMBDA):
-        self.x, self.y, self.lam = x, y, lam
+        self.x, self.lam = x, lam
+        self.away = -y[:, None] * x
         self.n, self.d = x.shape
 
     def grad(self, b, idx):
-        xi, yi = self.x[idx], self.y[idx]
-        m = -yi * np.einsum("rd,rd->r", xi, b)
-        s = 1.0 / (1.0 + np.exp(-m))
-        return (-(yi * s))[:, None] * xi + self.lam * b
+        away = self.away[idx]
+        s = 1.0 / (1.0 + np.exp(-np.einsum("rd,rd->r", away, b)))
+        return s[:, None] * away + self.lam * b
 
     def hess(self, b, idx):
         xi = self.x[idx]
