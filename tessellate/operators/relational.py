@@ -43,13 +43,6 @@ def group_peak(df: DataFrame, keys, value: str, alias: str) -> DataFrame:
     return df.groupBy(*_cols(keys)).agg(F.max(value).alias(alias))
 
 
-def totals(df: DataFrame, measures: dict[str, str], keys=()) -> DataFrame:
-    """Sums of ``{alias: column}`` per group (or globally), NULLs skipped."""
-    aggs = [F.sum(c).alias(a) for a, c in measures.items()]
-    keys = _cols(keys)
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
 def running_total(df: DataFrame, key, order: str, value: str, alias: str,
                   unique_order: bool = True) -> DataFrame:
     """Cumulative sum of ``value`` per key in ``order``; NULLs add nothing and the

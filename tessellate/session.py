@@ -80,8 +80,4 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "shared_dir", "output_path", "cut_lineage", "local_path"]
+__all__ = ["build_session", "shared_dir", "output_path", "cut_lineage"]

@@ -15,12 +15,6 @@ def scan_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def register_views(spark: SparkSession, base_dir: str, names) -> None:
-    """Expose tables as temporary views for SQL reporting."""
-    for name in names:
-        scan_table(spark, base_dir, name).createOrReplaceTempView(name)
-
-
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one file rather than a folder of part files."""
     jvm = spark.sparkContext._jvm
