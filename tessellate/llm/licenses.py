@@ -14,15 +14,19 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 #: SPDX identifier, keyword (whole words that every match holds), and expressions for the name in lower-cased words joined by
 #: single spaces (so "2.0" reads "2 0").
 LICENSES = [
-    ("0BSD", "bsd", ["(zero clause|0 clause|free public) bsd( license)?", "0bsd"]),
+    ("0BSD", "bsd", ["(zero clause|0 clause|free public) bsd( license)?"]),
+    ("0BSD", "0bsd", ["0bsd"]),
     ("AFL-3.0", "academic free", ["academic free license( v(ersion)?)?( 3( 0)?)?"]),
     ("AGPL-3.0", "affero", ["(gnu )?affero general public license( v(ersion)?)?( 3( 0)?)?"]),
-    ("AGPL-3.0", "agpl", ["(gnu )?agpl( ?v?3( 0)?)?"]),
+    ("AGPL-3.0", "agpl", ["(gnu )?agpl( v?3( 0)?)?"]),
+    ("AGPL-3.0", "agplv3", ["(gnu )?agplv3( 0)?"]),
+    ("AGPL-3.0", "agpl3", ["(gnu )?agpl3( 0)?"]),
     ("Apache-1.1", "apache", ["apache( software)? license( version)? 1 1"]),
     ("Apache-2.0", "apache", ["apache( software)? license( v(ersion)?)?( ?v?2( 0)?)?", "apache 2( 0)?( license)?"]),
     ("APSL-2.0", "apple", ["apple public source license( version)?( 2( 0)?)?"]),
     ("Artistic-2.0", "artistic", ["artistic license( version)?( 2( 0)?)?"]),
-    ("Beerware", "beer", ["beer ?ware( license)?"]),
+    ("Beerware", "beer ware", ["beer ware( license)?"]),
+    ("Beerware", "beerware", ["beerware( license)?"]),
     ("BSD-2-Clause", "bsd", ["(simplified|freebsd|2 clause|two clause) bsd( license)?", "bsd (2|two) clause( license)?"]),
     ("BSD-3-Clause", "bsd", ["(new|revised|modified|3 clause|three clause) bsd( license)?", "bsd (3|three) clause( license)?"]),
     ("BSD-4-Clause", "bsd", ["(original|4 clause|four clause) bsd( license)?", "bsd (4|four) clause( license)?"]),
@@ -52,8 +56,8 @@ LICENSES = [
     ("EUPL-1.2", "eupl", ["eupl( v?1 2)?"]),
     ("GFDL-1.3", "documentation license", ["(gnu )?free documentation license( version)?( 1 [123])?"]),
     ("GPL-1.0", "general public license", ["(gnu )?general public license( v(ersion)?)? 1( 0)?"]),
-    ("GPL-2.0", "general public license", ["(gnu )?general public license( v(ersion)?)? ?v?2( 0)?( or( any)? later( version)?)?"]),
-    ("GPL-3.0", "general public license", ["(gnu )?general public license( v(ersion)?)? ?v?3( 0)?( or( any)? later( version)?)?"]),
+    ("GPL-2.0", "general public", ["(gnu )?general public license( v(ersion)?)? ?v?2( 0)?( or( any)? later( version)?)?"]),
+    ("GPL-3.0", "general public", ["(gnu )?general public license( v(ersion)?)? ?v?3( 0)?( or( any)? later( version)?)?"]),
     ("GPL", "general public license", ["(gnu )?general public license"]),
     ("GPL-2.0", "gplv2", ["(gnu )?gplv2"]),
     ("GPL-3.0", "gplv3", ["(gnu )?gplv3"]),
@@ -73,7 +77,8 @@ LICENSES = [
     ("MPL-2.0", "mpl", ["mpl( v?2( 0)?)?"]),
     ("MS-PL", "microsoft", ["microsoft public license( ms pl)?"]),
     ("MS-RL", "microsoft", ["microsoft reciprocal license( ms rl)?"]),
-    ("MulanPSL-2.0", "mulan", ["mulan( permissive software license|psl)( v?2)?"]),
+    ("MulanPSL-2.0", "mulan", ["mulan permissive software license( v?2)?"]),
+    ("MulanPSL-2.0", "mulanpsl", ["mulanpsl( v?2)?"]),
     ("NCSA", "ncsa", ["(university of illinois )?ncsa( open source)? license"]),
     ("ODbL-1.0", "database license", ["open (data commons open )?database license( v?1 0)?"]),
     ("OFL-1.1", "font license", ["(sil )?open font license( version)?( 1 1)?"]),

@@ -255,6 +255,49 @@ def test_license_places_and_labels(spark):
     assert len(licenses.signatures()) > 200
 
 
+def spellings(expression):
+    """All strings that an expression of groups, alternatives, sets and ``?`` matches."""
+    def alternatives(at):
+        out, branch = [], [""]
+        while at < len(expression) and expression[at] != ")":
+            if expression[at] == "|":
+                out, branch, at = out + branch, [""], at + 1
+                continue
+            if expression[at] == "(":
+                part, at = alternatives(at + 1)
+            elif expression[at] == "[":
+                close = expression.index("]", at)
+                part, at = [c for c in map(chr, range(128)) if re.match(expression[at:close + 1], c)], close
+            else:
+                part = [expression[at]]
+            at += 1
+            if expression[at:at + 1] == "?":
+                part, at = [*part, ""], at + 1
+            branch = [head + tail for head in branch for tail in part]
+        return out + branch, at
+
+    return alternatives(0)[0]
+
+
+def test_every_spelling_of_a_license_passes_the_filters_before_its_rule():
+    lost = []
+    for label, keyword, names in licenses.LICENSES:
+        for name in names:
+            for text in spellings(name):
+                assert re.fullmatch(name, text)
+                if f" {keyword} " not in f" {text} " or not re.search(licenses.GATE, " " + text):
+                    lost.append((label, text))
+    assert not lost
+
+
+def test_joined_license_names_are_labelled(spark):
+    # made-up licence lines
+    texts = ["Licensed under AGPLv3", "under AGPL3 terms", "0BSD", "Beerware", "beer-ware license", "MulanPSL-2.0", "GNU General Public Licensev2"]
+    got = {r["doc_id"]: (r["labels"], r["score"] > 0) for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [
+        (label, True) for label in ("AGPL-3.0", "AGPL-3.0", "0BSD", "Beerware", "Beerware", "MulanPSL-2.0", "GPL-2.0")]
+
+
 def removed_by_loop(texts, window):
     """Texts as lists of words or bytes: which places lie in a window of an earlier text."""
     first = {}
