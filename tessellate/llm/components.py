@@ -16,6 +16,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Column that tells apart rows whose other columns may repeat or be null.
+ROW_KEY = "_row_key"
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a number in ``ROW_KEY`` that no other row has, stored so that every
+    later reading finds the same numbers."""
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def _links_to_smallest(edges: DataFrame, upward: bool) -> DataFrame:
     """Links the neighbours of each node to the smallest node among them and itself:
     ``upward`` the larger neighbours (large star), else the smaller ones and the node

@@ -181,6 +181,55 @@ def test_proximity_matches_allow_moved_words(spark):
     assert got == {0: (6, False), 1: (0, True), 2: (0, False)}
 
 
+def near_by_loop(text, item, slack, length):
+    """Runs of starts at which every word of a phrase is at most ``slack`` places off."""
+    words, item = text.split(), item.split()
+    places = set()
+    for k in range(len(item) - length + 1):
+        phrase = item[k:k + length]
+        fits = [s for s in range(-slack, len(words) + slack)
+                if all(w in words[max(0, s + i - slack):max(0, s + i + slack + 1)] for i, w in enumerate(phrase))]
+        exact = {s for s in fits if s >= 0 and words[s:s + length] == phrase}
+        for s in fits:
+            run = [s]
+            while run[-1] + 1 in fits:
+                run.append(run[-1] + 1)
+            if s - 1 not in fits and not exact & set(run):
+                places.add(s)
+    return len(places)
+
+
+@pytest.mark.parametrize("per_pass", [500_000, 5])
+def test_proximity_matches_reach_the_edges_of_a_text(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontaminate, "PHRASES_PER_PASS", per_pass)
+    rng = random.Random(5)
+    item = "a b c d e f g h i j k l"
+    texts = ["b a c d e f g h i j", "a b c d e f g h j i", item, "c d e f g h i j k l", "a b c d e"]
+    for _ in range(60):
+        words = item.split()
+        for _ in range(rng.randint(1, 3)):
+            i = rng.randrange(len(words) - 1)
+            words[i], words[i + 1] = words[i + 1], words[i]
+        texts.append(" ".join(rng.choices("abxyz", k=rng.randint(0, 3)) + words + rng.choices("klxyz", k=rng.randint(0, 3))))
+    items = spark.createDataFrame([("i", item), ("copy", item), ("far", "never seen words")], "item_id string, text string")
+    alone = decontaminate.find_phrases(frame(spark, texts[:1]), items, 10, slack=2).first()
+    assert alone["n_near"] > 0
+    got = {r["doc_id"]: r["n_near"] for r in decontaminate.find_phrases(frame(spark, texts), items, 10, slack=2).collect()}
+    assert got == {i: near_by_loop(t, item, 2, 10) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("per_pass", [500_000, 5])
+def test_rows_with_repeated_or_no_id_are_judged_one_by_one(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontaminate, "PHRASES_PER_PASS", per_pass)
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "clean"), (None, "x a b c"), (None, "clean too"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "a b c"), ("j", "d e f"), ("k", "never seen words")], "item_id string, text string")
+    rows = decontaminate.find_phrases(docs, items, 3).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], [tuple(s) for s in r["spans"]]) for r in rows) == [
+        (0, 2, 0, []), (0, 4, 3, [(1, 4)]), (1, 1, 0, []), (1, 6, 6, [(0, 6)]), (2, 0, 0, [])]
+    kept = decontaminate.keep_clean(docs, items, 3)
+    assert sorted(r["text"] or "" for r in kept.collect()) == ["", "clean", "clean too"] and kept.columns == docs.columns
+
+
 def best_fit(lengths, size):
     """Number of sequences by best fit decreasing, piece by piece."""
     gaps = []
