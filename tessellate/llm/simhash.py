@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessellate.llm.components import connected_components, stored
+from tessellate.llm.components import ROW_KEY, connected_components, stored, with_row_key
 from tessellate.llm.text import text_blocks
 
 BITS = 64
@@ -79,6 +79,10 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """The documents without those that have a near duplicate of smaller ``doc_id``."""
-    later = near_duplicates(docs, shingle, distance).where("doc_id != component_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")
+    """One row of each group of near duplicates: that of the smallest ``doc_id``, any one
+    of its rows if it repeats. Rows without a ``doc_id`` come last."""
+    keyed = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), shingle, distance).select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    first = keyed.select(ROW_KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY).alias("rank")).join(groups, ROW_KEY).groupBy(
+        "component_id").agg(F.min("rank")[ROW_KEY].alias(ROW_KEY))
+    return keyed.join(first, ROW_KEY, "left_semi").select(docs.columns)

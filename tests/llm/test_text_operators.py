@@ -97,6 +97,13 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(group) and kept.columns == ["doc_id", "text", "n_words"]
 
 
+def test_one_row_of_a_group_stays_when_ids_repeat_or_are_missing(spark):
+    copy, other, third = "one two three four five", "six seven eight nine ten", "red green blue white black"
+    docs = spark.createDataFrame([(7, copy), (7, copy), (None, copy), (None, other), (None, other), (7, third)], "doc_id long, text string").repartition(3)
+    kept = simhash.keep_first(docs, 3, 2).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(copy, 7), (third, 7), (other, None)]
+
+
 def test_all_fingerprints_within_the_distance_meet(spark):
     rng = random.Random(4)
     base = [rng.getrandbits(64) for _ in range(40)]
