@@ -13,10 +13,12 @@ from tessellate.llm.components import connected_components, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
-#: A canonical link and a redirect in the head of a page; the address is taken from the tag.
+#: A canonical link, a redirect and the base of relative addresses in the head of a page; the address is taken from the tag.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -59,12 +61,24 @@ def address_key(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(\.html?)?/*\z", "")))
 
 
-def _target(html: Column, url: Column, pattern: str, hint: str) -> Column:
-    """Key of the address in a tag; one that starts with a slash is on the page's host."""
-    found = F.when(F.contains(F.lower(html), F.lit(hint)), F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")))
-    whole = F.when(found.startswith("//"), F.concat(F.lit("http:"), found)).when(
-        found.startswith("/"), F.concat(F.lit("http://"), host_of(url), found)).otherwise(found)
-    return address_key(whole)
+def _in_tag(html: Column, pattern: str, hint: str) -> Column:
+    return F.when(F.contains(F.lower(html), F.lit(hint)), F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")))
+
+
+def resolve(target: Column, page: Column) -> Column:
+    """The address that ``target`` means on a page, without its query: a whole address, or
+    one relative to the page's scheme, host, folder or own path."""
+    site, path = F.concat(F.lit("http://"), host_of(page)), path_of(page)
+    folder = F.concat(site, F.regexp_replace(path, r"[^/]*\z", ""))
+    whole = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
+        F.rlike(target, F.lit(r"\A[A-Za-z][A-Za-z0-9+.-]*:")), target).when(
+        target.startswith("/"), F.concat(site, target)).when(
+        F.rlike(target, F.lit(r"\A[?#]")), F.concat(site, path)).otherwise(
+        F.concat(F.when(path == "", F.concat(site, F.lit("/"))).otherwise(folder), target))
+    # "." stays in its folder and ".." leaves it, but never the host
+    steps = F.aggregate(F.split(path_of(whole), "/"), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(host_of(whole) != "", F.concat(F.lit("http://"), host_of(whole), F.array_join(steps, "/")))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -74,9 +88,12 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A page under a rule gets the rule's verdict. Any other page is blocked if an alias
     is blocked and none is allowed, else allowed. Pages without an address are allowed."""
     url, html = F.col("url"), F.col("html")
-    rows = stored(pages.select(
+    tags = pages.select("page_id", "url", _in_tag(html, BASE, "<base").alias("base"), _in_tag(html, CANONICAL, "canonical").alias("canonical"),
+                        _in_tag(html, REDIRECT, "http-equiv").alias("redirect"))
+    linked = tags.withColumn("base", F.coalesce(resolve(F.col("base"), url), url))
+    rows = stored(linked.select(
         "page_id", host_of(url).alias("host"), path_of(url).alias("path"), address_key(url).alias("key"),
-        F.array_compact(F.array(_target(html, url, CANONICAL, "canonical"), _target(html, url, REDIRECT, "http-equiv"))).alias("to"),
+        F.array_compact(F.array(*[address_key(resolve(F.col(tag), F.col("base"))) for tag in ("canonical", "redirect")])).alias("to"),
     ).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)), "page-links")
     near = connected_components(rows.select("key", F.explode("to").alias("other")))
     grouped = rows.join(near, rows["key"] == near["node"], "left").withColumn("alias_group", F.coalesce("component", "key"))

@@ -147,6 +147,22 @@ def test_url_rules_and_aliases(spark):
     assert (got[0]["host"], got[0]["path"], got[9]["host"], got[11]["path"]) == ("a.example.org", "/es/1", "", "")
 
 
+def test_relative_targets_reach_the_page_they_name(spark):
+    rules = [url_rules.Rule("block", "com", "/de/")]
+    link = '<link rel="canonical" href="{0}">'
+    # made-up pages: (url, html, expected verdict)
+    pages = [
+        ("http://x.com/en/a", link.format("../de/1"), "block"), ("http://x.com/en/b.html", link.format("a.html"), "block"),
+        ("http://x.com/en/c", link.format("./deep/../../../de/1"), "block"), ("http://x.com", link.format("de/1"), "block"),
+        ("http://x.com/en/d", '<base href="/de/">' + link.format("1"), "block"), ("http://x.com/en/e", link.format("?to=http://x.com/de/1"), "allow"),
+        ("http://x.com/en/f", link.format("mailto:de/1"), "allow"), ("http://x.com/en/g", link.format("de/1"), "allow"), (None, link.format("de/1"), "allow"),
+        ("http://x.com/de/1", "", "block"),
+    ]
+    table = spark.createDataFrame([(i, *p[:2]) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_pages(table, rules).collect()}
+    assert [got[i] for i in range(len(pages))] == [p[2] for p in pages]
+
+
 def overlap_by_loop(texts, items, length=10):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = {}
