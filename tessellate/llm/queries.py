@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessellate.llm import decontaminate, language, licenses, packing, quality, simhash, substring, suffix, toxicity, url_rules
+from tessellate.llm import (
+    clusters, decontaminate, language, licenses, negatives, packing, quality, secrets, simhash, substring, suffix, toxicity, url_rules,
+)
 from tessellate.sources.tables import scan_table
 
 
@@ -83,3 +85,33 @@ def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes inside 50-byte strings that an earlier document has."""
     found = suffix.repeated_bytes(scan_table(spark, base_dir, "documents"), window=50)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. A seventh of the vectors first moves to the
+    next label, which puts near rows under other labels."""
+    rows = scan_table(spark, base_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forty clusters of the 64-dimensional vectors after five rounds."""
+    found = clusters.cluster_vectors(scan_table(spark, base_dir, "embeddings"), k=40, rounds=5, width=64, seed="2")
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def _number(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _joined(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in documents: how many of each known form, and the places of all."""
+    found = secrets.scan_secrets(scan_table(spark, base_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != secrets.NOVEL)
+    return found.select("doc_id", *[_number(kind) for kind in secrets.FORMS], F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
