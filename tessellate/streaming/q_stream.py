@@ -1,53 +1,65 @@
 """Online Q-learning as step logs land.
 
-Each micro-batch is deduplicated on (episode_id, step), its training rows are
-applied per agent in logged order on top of the tables saved by the previous batch,
-and the new tables are written under the batch id. A replayed batch rewrites its own
-folder from the same inputs, so restarting from the checkpoint reapplies nothing.
-Rows at or before an agent's saved position (copies, or rows arriving after a newer
-row was applied) are skipped.
+Spark keeps each agent's table and the position of its last applied row in the keyed state
+of the stream. A micro-batch applies an agent's new training rows in logged order; rows at
+or before the position (copies, or rows that arrive after a newer one) are skipped. The
+changed tables go to a file sink, so a restart from the checkpoint neither reapplies rows
+nor repeats output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessellate.operators import tabular_rl as trl
 from tessellate.sources.tables import stream_table
 
 STEP_SCHEMA = ("agent_id bigint, episode_id bigint, phase string, step int, state int, action int, "
                "reward double, next_state int, done boolean, epsilon double, logged_at timestamp_ntz")
-
+#: An agent's table as parallel arrays, and its position (time in microseconds).
+STATE_SCHEMA = ("states array<int>, actions array<int>, q array<double>, "
+                "logged_us bigint, episode_id bigint, step int")
 
 FILES_PER_TRIGGER = 256
 
 
 def step_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Step logs landing as Parquet files under ``source``, in file order, at most
-    ``max_files_per_trigger`` files per micro-batch."""
+    ``max_files_per_trigger`` files per micro-batch, which bounds the rows that an agent's
+    task holds."""
     return stream_table(spark, source, STEP_SCHEMA, max_files_per_trigger)
 
 
-def _tables_at(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    return spark.read.schema(trl.TABLE_SCHEMA).parquet(f"{state_dir}/batch_id={batch_id}")
-
+def update_agent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one agent's new rows to the table in its state and return the new table."""
+    saved = pd.DataFrame()
+    if state.exists:
+        states, actions, q, logged_us, episode_id, step = state.get
+        saved = pd.DataFrame({"agent_id": key[0], "state": states, "action": actions, "q": q,
+                              "last_logged_at": pd.Timestamp(logged_us, unit="us"), "last_episode_id": episode_id, "last_step": step})
+    rows = pd.concat(list(batches)).drop_duplicates(["episode_id", "step"])
+    table = trl.replay_agent(rows, saved, False, trl.ALPHA, trl.GAMMA, trl.N_ACTIONS)
+    if len(table):
+        at = table.iloc[0]
+        state.update((table["state"].tolist(), table["action"].tolist(), table["q"].tolist(),
+                      at["last_logged_at"].value // 1000, int(at["last_episode_id"]), int(at["last_step"])))
+    yield table
 
-def apply_step_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Update the saved tables of ``batch_id - 1`` with this batch's training rows
-    and save them as the tables of ``batch_id``."""
-    spark = batch.sparkSession
-    saved = _tables_at(spark, state_dir, batch_id - 1) if batch_id > 0 else None
-    rows = trl.dedupe_steps(batch).where(F.col("phase") == F.lit("train"))
-    out = trl.learn_tables(rows, saved)
-    out.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
 
-
-def start_q_stream(steps: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True,
+def start_q_stream(steps: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
                    processing_time: str | None = None) -> StreamingQuery:
-    writer = (steps.writeStream.foreachBatch(lambda df, bid: apply_step_batch(df, bid, state_dir))
-              .option("checkpointLocation", checkpoint))
+    """Learn from ``steps`` and append every changed table to ``table_dir``."""
+    trl.empty_tables(steps.sparkSession).write.mode("ignore").parquet(table_dir)  # readable before the first batch
+    tables = (steps.where(F.col("phase") == F.lit("train")).groupBy("agent_id")
+              .applyInPandasWithState(update_agent, trl.TABLE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    writer = (tables.writeStream.format("parquet").outputMode("append")
+              .option("path", table_dir).option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -55,20 +67,10 @@ def start_q_stream(steps: DataFrame, state_dir: str, checkpoint: str, available_
     return writer.start()
 
 
-def latest_tables(spark: SparkSession, state_dir: str, checkpoint: str) -> DataFrame:
-    """Tables saved by the last committed batch of the stream."""
-    last = _last_committed(spark, checkpoint)
-    if last is None:
-        return trl.empty_tables(spark)
-    return _tables_at(spark, state_dir, last)
-
-
-def _last_committed(spark: SparkSession, checkpoint: str) -> int | None:
-    """Highest batch id in the checkpoint's commit log."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
-    return max(ids) if ids else None
+def latest_tables(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest value of every pair that an agent has updated. Each batch writes an
+    agent's whole table with its position, which only moves forward."""
+    position = F.struct("last_logged_at", "last_episode_id", "last_step")
+    newest = F.max_by(F.struct("q", "last_logged_at", "last_episode_id", "last_step"), position).alias("newest")
+    return (spark.read.schema(trl.TABLE_SCHEMA).parquet(table_dir)
+            .groupBy("agent_id", "state", "action").agg(newest).select("agent_id", "state", "action", "newest.*"))

@@ -94,10 +94,10 @@ def test_stream_in_slices_skips_late_rows_and_resumes(spark, odd):
             f"{run}/landing/slice={i}")
     state, ck = f"{run}/state", f"{run}/ck"
     q_stream.start_q_stream(q_stream.step_stream(spark, f"{run}/landing", 1), state, ck).awaitTermination()
-    first = _as_dict(q_stream.latest_tables(spark, state, ck).select("agent_id", "state", "action", "q"))
+    first = _as_dict(q_stream.latest_tables(spark, state).select("agent_id", "state", "action", "q"))
     # restart with nothing new: unchanged
     q_stream.start_q_stream(q_stream.step_stream(spark, f"{run}/landing", 1), state, ck).awaitTermination()
-    again = _as_dict(q_stream.latest_tables(spark, state, ck).select("agent_id", "state", "action", "q"))
+    again = _as_dict(q_stream.latest_tables(spark, state).select("agent_id", "state", "action", "q"))
     assert first == again
     # expected: per agent, rows applied in order within each slice, skipping rows at or
     # before the last applied position of earlier slices
