@@ -12,11 +12,12 @@ panel holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessellate.functions import parse_whole_number, percent, safe_divide
 from tessellate.functions.text import unparsable_text
+from tessellate.operators import catalog
 from tessellate.operators import relational as rel
 from tessellate.session import output_path
 from tessellate.sources import scan_table
@@ -255,35 +256,26 @@ def _coverage_rows(spark: SparkSession, base_dir: str, measures=("population",))
                              "cumulative_vaccinations")
 
 
-COVERAGE_TYPES = {"population": "decimal(18,0)", "new_vaccinations": "decimal(18,0)",
-                  "cumulative_vaccinations": "decimal(18,0)"}
+COVERAGE_TABLE, COVERAGE_VIEW = "vaccination_coverage_rows", "vaccination_coverage"
+COVERAGE_COLUMNS = {"continent": "string", "location": "string", "report_date": "timestamp_ntz", "population": "decimal(18,0)",
+                    "new_vaccinations": "decimal(18,0)", "cumulative_vaccinations": "decimal(18,0)"}
 
 
-def coverage_table_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored coverage table's rows and column types."""
-    df = _coverage_rows(spark, base_dir)
-    return df.select("continent", "location", "report_date",
-                     *[F.col(c).cast(t).alias(c) for c, t in COVERAGE_TYPES.items()])
-
-
-def build_coverage_table(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> dict:
-    """The whole coverage job: write every joined row (roll-ups included) as the typed
-    coverage table, and the dose texts that do not parse, with their number of reports,
-    beside it. Each run has its own folder, so earlier results stay readable."""
-    table_dir = table_dir or output_path(spark, "vaccination_coverage", fresh=True)
-    rejected = f"{table_dir}_unparsable"
+def build_coverage_table(spark: SparkSession, base_dir: str, table: str = COVERAGE_TABLE) -> dict:
+    """The whole coverage job: store every joined row (roll-ups included) as the typed catalog
+    table ``table``, and write the dose texts that do not parse, with their number of reports."""
+    rejected = output_path(spark, "unparsable_doses", fresh=True)
     (_doses(spark, base_dir).where(unparsable_text("new_vaccinations"))
         .groupBy(F.col("new_vaccinations").alias("text")).agg(F.count(F.lit(1)).alias("n_reports"))
-        .write.mode("overwrite").parquet(rejected))
-    coverage_table_rows(spark, base_dir).write.mode("overwrite").parquet(table_dir)
+        .write.parquet(rejected))
+    catalog.materialize(_coverage_rows(spark, base_dir).select(*COVERAGE_COLUMNS), table, COVERAGE_COLUMNS)
     n_bad = spark.read.parquet(rejected).agg(F.coalesce(F.sum("n_reports"), F.lit(0))).first()[0]
-    return {"table": table_dir, "unparsable": rejected, "n_unparsable_doses": n_bad}
+    return {"table": table, "unparsable": rejected, "n_unparsable_doses": n_bad}
 
 
 def vaccination_coverage_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the coverage job and return the stored table."""
-    info = build_coverage_table(spark, base_dir)
-    return spark.read.parquet(info["table"])
+    return spark.table(build_coverage_table(spark, base_dir)["table"])
 
 
 def coverage_view_rows(spark: SparkSession, base_dir: str, measures=()) -> DataFrame:
@@ -294,27 +286,55 @@ def coverage_view_rows(spark: SparkSession, base_dir: str, measures=()) -> DataF
                      percent("cumulative_vaccinations", "population", 2).alias("coverage_percent"))
 
 
-def vaccination_coverage_view(spark: SparkSession, base_dir: str,
-                              view_name: str = "vaccination_coverage") -> DataFrame:
-    """Countries-only coverage with percent of population, published as a named view."""
-    df = coverage_view_rows(spark, base_dir)
-    df.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+#: Countries of the stored coverage table; the percentage is rounded half away from zero.
+COVERAGE_VIEW_QUERY = """
+SELECT continent, location, report_date, CAST(population AS DOUBLE) AS population,
+       CAST(new_vaccinations AS BIGINT) AS new_vaccinations, CAST(cumulative_vaccinations AS BIGINT) AS cumulative_vaccinations,
+       sign(percent) * floor(abs(percent) * 100 + 0.5) / 100 AS coverage_percent
+FROM (SELECT *, CAST(cumulative_vaccinations AS DOUBLE) / nullif(CAST(population AS DOUBLE), 0) * 100 AS percent FROM {table})
+WHERE continent IS NOT NULL"""
+
+
+def vaccination_coverage_view(spark: SparkSession, base_dir: str, view: str = COVERAGE_VIEW) -> DataFrame:
+    """Countries-only coverage with percent of population, stored as a view over the
+    coverage table that later reports query by name."""
+    table = build_coverage_table(spark, base_dir)["table"]
+    return catalog.publish_view(spark, view, COVERAGE_VIEW_QUERY.format(table=table))
 
 
 def home_coverage_whole_percent(spark: SparkSession, base_dir: str, location: str = HOME_LOCATION,
-                                table_dir: str | None = None) -> DataFrame:
-    """One location's coverage from the stored table, rounded as a ratio then scaled,
-    so it moves in whole percents."""
-    if table_dir is None:
-        table_dir = build_coverage_table(spark, base_dir)["table"]
-    df = spark.read.parquet(table_dir).where(F.col("location") == location)
+                                table: str | None = None) -> DataFrame:
+    """One location's coverage from the stored table (built first, unless its name is given), rounded as a ratio then
+    scaled, so it moves in whole percents."""
+    df = spark.table(table or build_coverage_table(spark, base_dir)["table"]).where(F.col("location") == location)
     return df.select("location", "report_date", "population", "new_vaccinations",
                      "cumulative_vaccinations",
                      percent("cumulative_vaccinations", "population", 2, round_first=True)
                      .alias("coverage_whole_percent"))
 
 
+MILESTONES = (50, 100, 150, 200)
+
+
+def milestones_of(coverage: DataFrame, milestones=MILESTONES) -> DataFrame:
+    """Per location and milestone (doses per 100 people): the days of the first dose and of
+    reaching it, the days between them, and the location's position by those days."""
+    day = F.to_date("report_date")
+    reached = [F.struct(F.lit(m).alias("milestone"), F.min(F.when(F.col("coverage_percent") >= m, day)).alias("reached_on")) for m in milestones]
+    per_place = coverage.groupBy("location").agg(F.min(F.when(F.col("cumulative_vaccinations") > 0, day)).alias("first_dose_on"),
+                                                 F.array(*reached).alias("reached"))
+    rows = per_place.select("location", "first_dose_on", F.inline("reached")).withColumn("days_needed", F.date_diff("reached_on", "first_dose_on"))
+    order = Window.partitionBy("milestone").orderBy(F.col("days_needed").asc_nulls_last())
+    return rows.select("location", "milestone", "first_dose_on", "reached_on", "days_needed",
+                       F.when(F.col("days_needed").isNotNull(), F.rank().over(order)).alias("position"))
+
+
+def coverage_milestones(spark: SparkSession, base_dir: str, view: str = COVERAGE_VIEW) -> DataFrame:
+    """How fast countries vaccinated, read from the published coverage view by its name."""
+    vaccination_coverage_view(spark, base_dir, view)
+    return milestones_of(spark.table(view))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # The same results stated in SQL for DuckDB, over views named after the tables.
 
@@ -475,3 +495,13 @@ SELECT location, report_date, population, new_vaccinations, cumulative_vaccinati
        {_round_sql('(CAST(cumulative_vaccinations AS DOUBLE) / nullif(CAST(population AS DOUBLE), 0))', 2)} * 100
          AS coverage_whole_percent
 FROM ({VACCINATION_COVERAGE_TABLE_SQL}) t WHERE location = '{HOME_LOCATION}'"""
+
+COVERAGE_MILESTONES_SQL = f"""
+WITH v AS ({VACCINATION_COVERAGE_VIEW_SQL}), m AS (
+  SELECT location, milestone, min(CAST(report_date AS DATE)) FILTER (cumulative_vaccinations > 0) AS first_dose_on,
+         min(CAST(report_date AS DATE)) FILTER (coverage_percent >= milestone) AS reached_on
+  FROM v, (VALUES (50), (100), (150), (200)) AS t(milestone) GROUP BY location, milestone
+), d AS (SELECT *, reached_on - first_dose_on AS days_needed FROM m)
+SELECT *, CASE WHEN days_needed IS NOT NULL
+               THEN 1 + (SELECT count(*) FROM d o WHERE o.milestone = d.milestone AND o.days_needed < d.days_needed) END AS position
+FROM d"""

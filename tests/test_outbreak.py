@@ -11,7 +11,7 @@ QUERIES = [
     "global_case_death_totals", "global_death_percentage", "world_total_reconcile",
     "rollup_death_totals", "continent_case_totals", "negative_case_corrections",
     "rollup_distinct_population", "rollup_death_rate_of_peaks", "cumulative_vaccinations",
-    "vaccination_coverage_table", "vaccination_coverage_view", "home_coverage_whole_percent",
+    "vaccination_coverage_table", "vaccination_coverage_view", "home_coverage_whole_percent", "coverage_milestones",
 ]
 
 
@@ -63,3 +63,19 @@ def test_a_later_run_leaves_earlier_results_readable(spark, sf001):
     n = table.count()
     ob.home_coverage_whole_percent(spark, sf001).count()
     assert table.count() == n
+
+
+def test_a_later_session_reads_the_view_by_name(spark, sf001):
+    ob.vaccination_coverage_view(spark, sf001)
+    later = spark.newSession()
+    later.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(later.table(ob.COVERAGE_VIEW), sf001, ob.VACCINATION_COVERAGE_VIEW_SQL)
+
+
+def test_rows_are_inserted_by_position(spark):
+    from tessellate.operators.catalog import materialize
+    df = spark.createDataFrame([("7", 1.0)], "b string, a double")
+    got = materialize(df, "inserted_by_position", {"a": "string", "b": "decimal(18,0)"})
+    assert got.columns == ["a", "b"] and got.first()["a"] == "7"
+    with pytest.raises(Exception, match="(?i)cast|overflow|range"):
+        materialize(spark.createDataFrame([("7", 1e30)], "b string, a double"), "inserted_by_position", {"a": "string", "b": "decimal(18,0)"})
