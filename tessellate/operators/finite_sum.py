@@ -10,21 +10,28 @@ Trainers follow one stochastic gradient path per run: x <- x - step_k grad f_i(x
 with rows visited in one of three schemes per epoch (independent draws with
 replacement, a fresh permutation, or flip-flop: a permutation on odd epochs and the
 previous epoch reversed on even ones). A path is sequential, so the table is split
-into a fixed number of shards; each shard follows its paths over its rows in one pandas
-call, vectorised across runs, and the shard results are averaged by row count. The number
-of shards is a parameter that never follows the size of the table: raise it with the table
-so that a shard fits in a task. With one shard the path is the plain recurrence.
+into shards; each shard follows its paths over its rows in one pandas
+call, and the shard results are averaged by row count. There are ``SHARDS`` shards, and
+more only where a shard would outgrow a task. With one shard the path is the plain recurrence.
+
+The trainers know two objectives by name and take any other as an ``Objective``; a step
+size is a number, 'decay' or a function of the epoch.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessellate.functions import seeded_bucket
-from tessellate.operators.relational import spread_groups
+from tessellate.operators.relational import spread_groups, spread_rows
 
 LAMBDA = 0.2
 DECAY_RATE = 1e-3 / 3.0
@@ -33,10 +40,14 @@ SCHEMES = ("replacement", "reshuffle", "flipflop")
 METHODS = SCHEMES + ("debiased",)
 METHOD_CODES = {m: i + 1 for i, m in enumerate(METHODS)}
 SHARDS = 8
+ROWS_PER_SHARD = 1_000_000
 
 
 def step_size(step, epoch: int) -> float:
-    """'decay': (0.001/3) / k^0.75 in epoch k; a number: that constant."""
+    """'decay': (0.001/3) / k^0.75 in epoch k; a number: that constant; a function: its
+    value for the epoch, counted from 1."""
+    if callable(step):
+        return float(step(epoch))
     if step == "decay":
         return DECAY_RATE / epoch ** DECAY_POWER
     return float(step)
@@ -95,6 +106,19 @@ def logistic_objective(points: DataFrame, beta, lam: float = LAMBDA) -> tuple[fl
     return loss / n + lam * beta @ beta / 2.0, grad / n + lam * beta, n
 
 
+def logistic_values(points: DataFrame, betas: np.ndarray, lam: float = LAMBDA) -> np.ndarray:
+    """Ridge logistic objective at each row of ``betas``, in one pass over the points."""
+    def fn(pdf):
+        x, y = _xy(pdf)
+        loss = np.zeros(len(betas))
+        for at in range(0, len(y), 512):
+            loss += np.logaddexp(0.0, -(y[at:at + 512, None] * x[at:at + 512]) @ betas.T).sum(0)
+        return np.append(loss, len(y))
+
+    sums = _sum_partials(spread_rows(points.select("x", "label")), fn, len(betas) + 1)
+    return sums[:-1] / sums[-1] + lam * (betas ** 2).sum(1) / 2
+
+
 def ridge_logistic_optimum(points: DataFrame, lam: float = LAMBDA, d: int | None = None,
                            tol: float = 1e-12, max_iter: int = 50) -> tuple[np.ndarray, float, float]:
     """Newton's method with backtracking from 0. Each pass sums the loss, gradient
@@ -152,11 +176,65 @@ def quadratic_minimizer(a_sum, q_sum, r_sum) -> tuple[np.ndarray | None, float |
 
 # ---------------------------------------------------------------- paths
 
+@dataclass(frozen=True)
+class Objective:
+    """A finite sum for the trainers: the ``columns`` that a term is made of, and ``terms``,
+    which turns a pandas frame of them into an object with the number of terms ``n``, the
+    dimension ``d`` and ``grad(x, idx)``: the gradients (runs, d) of the terms ``idx``, one
+    for each run, at the runs' points ``x``. The de-biased method also needs
+    ``hess(x, idx)``. ``Logistic`` shows an optional faster way through an epoch."""
+
+    columns: tuple[str, ...]
+    terms: Callable[[pd.DataFrame], Any]
+
+
 class Logistic:
     def __init__(self, x, y, lam=LAMBDA):
         self.x, self.lam = x, lam
         self.away = -y[:, None] * x
         self.n, self.d = x.shape
+        self.size = float((x ** 2).sum(1).mean()) if len(x) else 0.0
+
+    @classmethod
+    def of(cls, pdf: pd.DataFrame) -> Logistic:
+        return cls(*_xy(pdf))
+
+    def block(self, alpha: float) -> int:
+        """Visits that ``walk`` settles together."""
+        return int(min(4096, max(32, 2 / max(alpha * self.size, 1e-9))))
+
+    def walk(self, b: np.ndarray, order: np.ndarray, alpha: float, curve: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+        """One run's point after visiting the rows of ``order``, and with ``curve`` the sums of
+        H_i and H_i g_i / 2 over the visits.
+
+        A visit changes the point by a multiple of its row, so all points of a block of visits
+        follow from prefix sums once the multiples are known. These depend on the points before
+        them, and are found by repetition: each pass settles more of them, and small steps settle
+        all within a few passes. The result is that of the plain loop, without a loop over rows."""
+        rho = 1 - alpha * self.lam
+        block = self.block(alpha)
+        hess, bias = (np.zeros((self.d, self.d)), np.zeros(self.d)) if curve else (None, None)
+        for at in range(0, len(order), block):
+            a = np.ascontiguousarray(self.away[order[at:at + block]].T)
+            m = a.shape[1]
+            fade = rho ** np.arange(m + 1)
+            start = b @ a
+            z, before = fade[:-1] * start, np.zeros((self.d, m + 1))
+            for _ in range(m):
+                slope = 1 / (1 + np.exp(-z))
+                np.cumsum(a * (slope / fade[1:]), axis=1, out=before[:, 1:])
+                new = fade[:-1] * (start - alpha * (a * before[:, :-1]).sum(0))
+                settled = abs(new - z).max() <= 1e-11 * (1 + abs(new).max())
+                z = new
+                if settled:
+                    break
+            if curve:
+                g = a * slope + self.lam * fade[:-1] * (b[:, None] - alpha * before[:, :-1])
+                w = slope * (1 - slope)
+                hess += (a * w) @ a.T + m * self.lam * np.eye(self.d)
+                bias += (a @ (w * (a * g).sum(0)) + self.lam * g.sum(1)) / 2
+            b = fade[-1] * (b - alpha * before[:, -1])
+        return b, hess, bias
 
     def grad(self, b, idx):
         away = self.away[idx]
@@ -175,6 +253,11 @@ class Quadratic:
         self.a, self.q = a, q
         self.n, self.d = q.shape
 
+    @classmethod
+    def of(cls, pdf: pd.DataFrame) -> Quadratic:
+        q = np.stack([np.asarray(v, dtype=float) for v in pdf["q"]])
+        return cls(np.stack([np.asarray(v, dtype=float) for v in pdf["a"]]).reshape(len(q), q.shape[1], -1), q)
+
     def grad(self, x, idx):
         return 2.0 * np.einsum("rij,rj->ri", self.a[idx], x) + self.q[idx]
 
@@ -182,6 +265,9 @@ class Quadratic:
         return 2.0 * self.a[idx]
 
 
+OBJECTIVES = {"logistic": Objective(("x", "label"), Logistic.of), "quadratic": Objective(("a", "q"), Quadratic.of)}
+
+
 def _orders(rng_list, scheme: str, n: int, epoch: int, previous):
     out = []
     for r, rng in enumerate(rng_list):
@@ -194,8 +280,9 @@ def _orders(rng_list, scheme: str, n: int, epoch: int, previous):
     return np.stack(out)
 
 
-def follow_paths(obj, scheme: str, steps: np.ndarray, epochs: int, seeds: list, debias: bool = False):
-    """Run len(seeds) paths at once. Returns per epoch the iterates (R x d), their
+def follow_paths(obj, scheme: str, steps: np.ndarray, epochs: int, seeds: list, debias: bool = False,
+                 start: np.ndarray | None = None):
+    """Run len(seeds) paths at once from ``start`` (default 0). Returns per epoch the iterates (R x d), their
     running averages, and with ``debias`` the corrected final average.
 
     Plain schemes average end-of-epoch iterates. The de-biased scheme reshuffles,
@@ -203,7 +290,7 @@ def follow_paths(obj, scheme: str, steps: np.ndarray, epochs: int, seeds: list,
     H_i g_i / 2 over the last epoch and returns avg + mean_step * H^-1 v."""
     n_runs = len(seeds)
     rngs = [np.random.default_rng(s) for s in seeds]
-    x = np.zeros((n_runs, obj.d))
+    x = np.zeros((n_runs, obj.d)) if start is None else np.tile(np.asarray(start, float), (n_runs, 1))
     total = np.zeros_like(x)
     step_total = np.zeros(n_runs)
     previous = None
@@ -217,7 +304,14 @@ def follow_paths(obj, scheme: str, steps: np.ndarray, epochs: int, seeds: list,
             step_total += alpha
             h_sum = np.zeros((n_runs, obj.d, obj.d)) if k == epochs else None
             v_sum = np.zeros((n_runs, obj.d)) if k == epochs else None
-        for t in range(obj.n):
+        # short blocks and many runs are quicker row by row, all runs at once; the results agree
+        alone = hasattr(obj, "walk") and 25 * n_runs < obj.block(alpha.max())
+        walked = [obj.walk(x[r], order[r], alpha[r], debias and k == epochs) for r in range(n_runs)] if alone else []
+        if walked:
+            x = np.stack([w[0] for w in walked])
+            if debias and k == epochs:
+                h_sum, v_sum = (np.stack([w[i] for w in walked]) for i in (1, 2))
+        for t in range(0 if walked else obj.n):
             idx = order[:, t]
             g = obj.grad(x, idx)
             if debias and k == epochs:
@@ -245,23 +339,31 @@ RESULT_SCHEMA = ("method string, run int, step string, epoch int, shard int, n_r
                  "params array<double>, avg_params array<double>, corrected array<double>")
 
 
-def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, seed: int,
-                n_shards: int = SHARDS, run_blocks: int = 1, lam: float = LAMBDA,
-                id_col: str = "point_id", last_only: bool = False) -> DataFrame:
-    """Train every run of ``runs`` (columns method, run, step) on ``rows``.
+def shards_for(rows: DataFrame, least: int = SHARDS, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """``least`` shards, or as many as keep a shard at ``rows_per_shard`` rows."""
+    return max(least, math.ceil(rows.count() / rows_per_shard))
+
 
-    ``kind`` is 'logistic' (columns x, label) or 'quadratic' (columns a, q). Rows are
-    split into shards by a seeded hash of ``id_col``. Studies of single paths (one shard)
-    have no rows to split, so they split their runs into ``run_blocks`` blocks instead, each
-    with its own copy of the rows. ``last_only`` leaves out all epochs but the last. Returns per (method, run, step, epoch) the row-count weighted average of
+def train_paths(rows: DataFrame, objective: str | Objective, runs: pd.DataFrame, epochs: int, seed: int,
+                n_shards: int = SHARDS, run_blocks: int = 1, id_col: str = "point_id", last_only: bool = False,
+                start: np.ndarray | None = None) -> DataFrame:
+    """Train every run of ``runs`` (columns method, run, step) on ``rows``, from ``start``.
+
+    ``objective`` is 'logistic' (columns x, label), 'quadratic' (columns a, q) or one of the
+    caller's own. Rows are split into shards by a seeded hash of ``id_col``. Studies of single
+    paths (one shard) have no rows to split, so they split their runs into ``run_blocks``
+    blocks instead, each with its own copy of the rows. ``last_only`` leaves out all epochs
+    but the last. Returns per (method, run, step, epoch) the row-count weighted average of
     the shard iterates and of their running averages (and the de-biased average on
     the last epoch)."""
     # contiguous slices of the runs ordered by method and step, so that a block
     # mostly follows a single method
-    runs = runs.sort_values(["method", "step", "run"]).reset_index(drop=True)
+    runs = runs.assign(step_name=[getattr(s, "__name__", str(s)) for s in runs["step"]])
+    runs = runs.sort_values(["method", "step_name", "run"]).reset_index(drop=True)
     runs["block"] = np.arange(len(runs)) * max(1, run_blocks) // max(1, len(runs))
     spec = runs.to_dict("records")
-    cols = ["x", "label"] if kind == "logistic" else ["a", "q"]
+    objective = OBJECTIVES[objective] if isinstance(objective, str) else objective
+    cols = objective.columns
     blocks = max(1, run_blocks)
     staged = (rows.select(id_col, *cols, shard_of(seed, n_shards, id_col).alias("shard"))
                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
@@ -270,13 +372,7 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         shard, block = int(pdf["shard"].iloc[0]), int(pdf["block"].iloc[0])
         pdf = pdf.sort_values(id_col)
-        if kind == "logistic":
-            obj = Logistic(np.stack([np.asarray(v, dtype=float) for v in pdf["x"]]),
-                           pdf["label"].to_numpy(float), lam)
-        else:
-            d = len(pdf["q"].iloc[0])
-            obj = Quadratic(np.stack([np.asarray(v, dtype=float).reshape(d, d) for v in pdf["a"]]),
-                            np.stack([np.asarray(v, dtype=float) for v in pdf["q"]]))
+        obj = objective.terms(pdf)
         mine = [r for r in spec if r["block"] == block]
         out = []
         for method in sorted({r["method"] for r in mine}):
@@ -284,10 +380,10 @@ def train_paths(rows: DataFrame, kind: str, runs: pd.DataFrame, epochs: int, see
             steps = np.array([[step_size(r["step"], k) for k in range(1, epochs + 1)] for r in group])
             seeds = [[seed, int(r["run"]), shard, METHOD_CODES[method]] for r in group]
             scheme = "reshuffle" if method == "debiased" else method
-            paths = follow_paths(obj, scheme, steps, epochs, seeds, debias=(method == "debiased"))
+            paths = follow_paths(obj, scheme, steps, epochs, seeds, method == "debiased", start)
             for k, x, avg, corrected in paths[-1:] if last_only else paths:
                 for i, r in enumerate(group):
-                    out.append((method, int(r["run"]), str(r["step"]), k, shard, obj.n, x[i].tolist(),
+                    out.append((method, int(r["run"]), r["step_name"], k, shard, obj.n, x[i].tolist(),
                                 avg[i].tolist(), None if corrected is None else corrected[i].tolist()))
         return pd.DataFrame(out, columns=["method", "run", "step", "epoch", "shard", "n_rows", "params",
                                           "avg_params", "corrected"])

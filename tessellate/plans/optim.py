@@ -117,13 +117,15 @@ def epoch_visit_order(spark: SparkSession, base_dir: str, epochs: int = 2, seed:
 
 # ---------------------------------------------------------------- trainers
 
-def _trained(spark, base_dir, kind, methods, steps, replicates, epochs, seed, shards, run_blocks=1, last_only=False):
-    runs = pd.DataFrame([(m, r, str(s)) for m in methods for s in steps for r in range(1, replicates + 1)],
+def _trained(spark, base_dir, kind, methods, steps, replicates, epochs, seed, shards, run_blocks=1, last_only=False,
+             start=None):
+    runs = pd.DataFrame([(m, r, s) for m in methods for s in steps for r in range(1, replicates + 1)],
                         columns=["method", "run", "step"])
     rows = _points(spark, base_dir) if kind == "logistic" else _terms(spark, base_dir)
+    shards = shards or fs.shards_for(rows)
     id_col = "point_id" if kind == "logistic" else "term_id"
     return fs.train_paths(rows, kind, runs, epochs, seed, shards, run_blocks, id_col=id_col,
-                          last_only=last_only)
+                          last_only=last_only, start=start)
 
 
 def _logistic_trainer(spark, base_dir, method, epochs, step, seed, shards):
@@ -135,26 +137,26 @@ def _logistic_trainer(spark, base_dir, method, epochs, step, seed, shards):
 
 
 def sgd_with_replacement(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
-                         shards: int = fs.SHARDS) -> DataFrame:
+                         shards: int | None = None) -> DataFrame:
     """Rows drawn with replacement each epoch; per epoch the iterate, the running
     mean of end-of-epoch iterates and both distances to the optimum in dB."""
     return _logistic_trainer(spark, base_dir, "replacement", epochs, step, seed, shards)
 
 
 def random_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
-                         shards: int = fs.SHARDS) -> DataFrame:
+                         shards: int | None = None) -> DataFrame:
     """Every row once per epoch in a fresh order; per-epoch iterates and averages."""
     return _logistic_trainer(spark, base_dir, "reshuffle", epochs, step, seed, shards)
 
 
 def flipflop_sgd(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
-                 shards: int = fs.SHARDS) -> DataFrame:
+                 shards: int | None = None) -> DataFrame:
     """Odd epochs walk a fresh permutation, even epochs walk it backwards."""
     return _logistic_trainer(spark, base_dir, "flipflop", epochs, step, seed, shards)
 
 
 def debiased_reshuffle_sgd(spark: SparkSession, base_dir: str, epochs: int = 200, step="decay", seed: int = 1,
-                           shards: int = fs.SHARDS) -> DataFrame:
+                           shards: int | None = None) -> DataFrame:
     """Reshuffling with start-of-epoch averaging and the Hessian correction of the
     final average, on both objectives: sharded over the rows of the logistic sample, one
     path over the quadratic terms, which share no common minimiser. The last epoch carries ``corrected`` and
@@ -176,7 +178,7 @@ LOGISTIC_STEPS = (2e-5, 4e-5, 6e-5, 8e-5, 1e-4, 2e-4, 4e-4, 6e-4, 8e-4, 1e-3)
 
 
 def logistic_optimizer_study(spark: SparkSession, base_dir: str, steps=LOGISTIC_STEPS, replicates: int = 10,
-                             epochs: int = 20, seed: int = 1, shards: int = fs.SHARDS) -> DataFrame:
+                             epochs: int = 20, seed: int = 1, shards: int | None = None) -> DataFrame:
     """Four methods x step sizes x replicates on the logistic sample: per epoch the
     squared distance of the averaged iterate to the exact optimum, in dB (the
     de-biased method's last epoch uses its corrected average)."""
@@ -266,6 +268,51 @@ def optimizer_error_histogram(spark: SparkSession, base_dir: str, replicates: in
         "method", "metric", "bin", "lower", "upper", F.col("n").alias("n_runs"), F.col("mean").alias("mean_error"))
 
 
+def logistic_suboptimality_curves(spark: SparkSession, base_dir: str, epochs: int = 2000, seed: int = 1) -> DataFrame:
+    """Long-run convergence of four methods on the ridge logistic objective: per epoch the
+    averaged coefficients and their distance to the minimum and to the minimiser, in decibels."""
+    beta, best = logistic_optimum(spark, base_dir)
+    methods = list(fs.METHODS)
+    path = output_path(spark, "logistic_paths", fresh=True)
+    _trained(spark, base_dir, "logistic", methods, ["decay"], 1, epochs, seed, 1, len(methods)).select(
+        _method_name().alias("method"), "epoch", F.coalesce("corrected", "avg_params").alias("average_beta")).write.parquet(path)
+    curves = spark.read.parquet(path)
+    betas = curves.toPandas()  # one row for each method and epoch, whatever the sample's size
+    values = fs.logistic_values(_points(spark, base_dir), np.stack(betas["average_beta"]), LAMBDA)
+    excess = spark.createDataFrame(betas[["method", "epoch"]].assign(excess=values - best), "method string, epoch int, excess double")
+    return curves.join(F.broadcast(excess), ["method", "epoch"]).select(
+        "method", "epoch", "average_beta", _decibels("excess").alias("suboptimality_db"),
+        fs.squared_distance_db("average_beta", beta).alias("deviation_db"))
+
+
+#: Visits after which a start has faded, in units of 1 / (step size * smallest curvature).
+FADED = 10
+
+
+def step_size_error_slope(spark: SparkSession, base_dir: str, steps=LOGISTIC_STEPS, replicates: int = 50, seed: int = 1,
+                          run_blocks: int = 4) -> DataFrame:
+    """Mean final error of reshuffled training for each constant step size, and the slope of
+    the error on the five largest ones. Runs start at the optimum and last until a start
+    elsewhere would have faded too, which takes more epochs for smaller steps."""
+    points = _points(spark, base_dir)
+    beta, _ = logistic_optimum(spark, base_dir)
+    n, _, _, hessian = fs.logistic_sums(points, beta, hessian=True)
+    curvature = float(np.linalg.eigvalsh(hessian / n)[0]) + LAMBDA
+    runs = []
+    for step in steps:
+        epochs = max(10, int(np.ceil(FADED / (step * curvature * n))))
+        runs.append(_trained(spark, base_dir, "logistic", ["reshuffle"], [step], replicates, epochs, seed, 1, run_blocks,
+                             last_only=True, start=beta).select(F.col("step").cast("double").alias("step_size"), "avg_params"))
+    path = output_path(spark, "step_size_errors", fresh=True)
+    (functools.reduce(DataFrame.unionByName, runs).withColumn("db", fs.squared_distance_db("avg_params", beta))
+        .groupBy("step_size").agg(F.avg("db").alias("mean_db")).write.parquet(path))
+    means = spark.read.parquet(path)
+    fit = F.col("step_size") >= sorted(steps)[-5]
+    slope = reports.slope_through_origin(means.where(fit), "step_size", "mean_db").select("slope")
+    return means.join(F.broadcast(slope)).select(
+        "step_size", "mean_db", F.pow(F.lit(10.0), F.col("mean_db") / 10).alias("mean_error"), fit.alias("in_fit"), "slope")
+
+
 def reshuffle_suffix_averages(spark: SparkSession, base_dir: str, shares=(1.0, 0.5, 0.25, 0.1), epochs: int = 200,
                               seed: int = 1) -> DataFrame:
     """De-biased reshuffling on the sum of quadratics, averaged over the last share of epochs

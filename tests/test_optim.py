@@ -1,5 +1,6 @@
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessellate.operators import finite_sum as fs
@@ -100,6 +101,63 @@ def test_vectorised_paths_equal_plain_loops(scheme):
             assert np.allclose(paths[k][2][r], np.mean(ends[:k + 1], axis=0))
 
 
+@pytest.mark.parametrize("scheme, debias", [("replacement", False), ("flipflop", False), ("reshuffle", True)])
+def test_settling_blocks_of_visits_equals_the_plain_loop(scheme, debias, monkeypatch):
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(700, 4)) * 2, np.where(rng.random(700) > 0.4, 1.0, -1.0)
+    steps = np.array([[1e-2, 1e-3, 1e-4]])
+    monkeypatch.setattr(fs.Logistic, "block", lambda self, alpha: 96)
+    fast = fs.follow_paths(fs.Logistic(x, y), scheme, steps, 3, [[1]], debias, start=np.ones(4))
+    monkeypatch.delattr(fs.Logistic, "walk")
+    plain = fs.follow_paths(fs.Logistic(x, y), scheme, steps, 3, [[1]], debias, start=np.ones(4))
+    for a, b in zip(fast, plain):
+        assert np.allclose(a[1], b[1], rtol=1e-9, atol=1e-12) and np.allclose(a[2], b[2], rtol=1e-9, atol=1e-12)
+    assert not debias or np.allclose(fast[-1][3], plain[-1][3], rtol=1e-8)
+
+
+def test_a_caller_supplies_objective_and_step(spark):
+    class Distance:
+        """Sum of half squared distances to the points, minimal at their mean."""
+        def __init__(self, pdf):
+            self.p = np.stack([np.asarray(v, float) for v in pdf["p"]])
+            self.n, self.d = self.p.shape
+
+        def grad(self, x, idx):
+            return x - self.p[idx]
+
+    points = np.random.default_rng(2).normal(3, 1, (400, 2))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, p array<double>")
+
+    def halving(epoch):
+        return 0.05 / 2 ** epoch
+
+    runs = pd.DataFrame({"method": ["reshuffle"], "run": [1], "step": [halving]})
+    got = fs.train_paths(rows, fs.Objective(("p",), Distance), runs, 8, 1, n_shards=2, id_col="id").where("epoch = 8").first()
+    assert got["step"] == "halving" and np.allclose(got["params"], points.mean(0), atol=0.02)
+
+
+def test_logistic_curves_end_near_the_optimum(spark, sf01):
+    got = optim.logistic_suboptimality_curves(spark, sf01, epochs=60).toPandas()
+    x, y = _points(sf01)
+
+    def value(b):
+        return np.logaddexp(0, -y * (x @ b)).mean() + 0.1 * b @ b
+
+    best = optim.logistic_optimum(spark, sf01)
+    assert got.groupby("method").epoch.count().to_dict() == dict.fromkeys(["sgd", "reshuffle", "flipflop", "debiased"], 60)
+    for r in got[got.epoch.isin([2, 60])].itertuples():
+        assert 10 ** (r.suboptimality_db / 10) == pytest.approx(value(np.array(r.average_beta)) - best[1], rel=1e-6, abs=1e-13)
+        assert r.deviation_db == pytest.approx(10 * np.log10(((np.array(r.average_beta) - best[0]) ** 2).sum()), abs=1e-6)
+    assert (got[got.epoch == 60].suboptimality_db < 10 * np.log10(np.log(2) - best[1])).all()
+
+
+def test_larger_steps_leave_larger_errors(spark, sf01):
+    got = optim.step_size_error_slope(spark, sf01, steps=(2e-4, 4e-4, 6e-4, 8e-4, 1e-3, 2e-3), replicates=6).toPandas().sort_values("step_size")
+    fit = got[got.in_fit]
+    assert len(fit) == 5 and fit.mean_error.is_monotonic_increasing and got.slope.nunique() == 1
+    assert got.slope.iloc[0] == pytest.approx((fit.step_size * fit.mean_error).sum() / (fit.step_size ** 2).sum())
+
+
 def test_debiased_average_equals_a_plain_loop():
     rng = np.random.default_rng(3)
     a, q = np.stack([np.eye(2) * (i + 1) for i in range(5)]), rng.normal(size=(5, 2))
