@@ -156,15 +156,22 @@ def calibrate(z: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
 
 
 def train_logistic(x: np.ndarray, y: np.ndarray) -> Model:
-    """Logistic regression on four fifths of the rows, calibrated on the rest. With one
-    kind of label only, the score is 1 (or 0) everywhere."""
+    """Logistic regression on four fifths of the rows, calibrated on the rest. With fewer
+    than 100 rows the model uses all of them, and each fifth is scored for the calibration
+    by a model that has not seen it. With one kind of label only, the score is 1 (or 0)
+    everywhere."""
     y = (y == "1").astype(np.float32)
     if not len(y) or y.min() == y.max():
         return Model(np.zeros(x.shape[1]), 40.0 if not len(y) or y[0] else -40.0)
-    back = np.arange(len(y)) % 5 == 4
-    if back.sum() < 20 or y[back].min() == y[back].max() or y[~back].min() == y[~back].max():
-        return fit_linear(x, y, log_slope, 0.25)
-    model = fit_linear(x[~back], y[~back], log_slope, 0.25)
-    z = x[back] @ model.weights + model.bias
-    model.scale, model.shift = calibrate(z.astype(np.float64), y[back])
+    part, known = np.arange(len(y)) % 5, np.zeros(len(y), bool)
+    small, margin = len(y) < 100, np.zeros(len(y))
+    for fold in range(5) if small else (4,):
+        back = part == fold
+        if back.any() and y[~back].min() < y[~back].max():
+            model = fit_linear(x[~back], y[~back], log_slope, 0.25)
+            margin[back], known = x[back] @ model.weights + model.bias, known | back
+    if small or not known.any():
+        model = fit_linear(x, y, log_slope, 0.25)
+    if known.any():
+        model.scale, model.shift = calibrate(margin[known], y[known])
     return model

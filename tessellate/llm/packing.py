@@ -36,6 +36,17 @@ def byte_ranks(tokenizer: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in json.loads(tokenizer)["model"]["vocab"].items()}
 
 
+def added_tokens(tokenizer: str) -> tuple[re.Pattern | None, dict[str, int]]:
+    """Pattern and ids of the tokens that a tokenizer file adds to its vocabulary. They are
+    found in the text before anything else, the longest first."""
+    ids, patterns = {}, []
+    for token in sorted(json.loads(tokenizer).get("added_tokens") or [], key=lambda t: -len(t["content"])):
+        ids[token["content"]] = token["id"]
+        word = r"(?<!\w){}(?!\w)" if token.get("single_word") else "{}"
+        patterns.append(word.format(re.escape(token["content"])).join((r"\s*" * bool(token.get("lstrip")), r"\s*" * bool(token.get("rstrip")))))
+    return (re.compile("|".join(patterns)) if patterns else None), ids
+
+
 class Chunks(dict):
     """Token ids (little-endian unsigned 32-bit) of a space and the chunk after it,
     remembered because most words of a corpus repeat. The merges run in ``tiktoken``,
@@ -44,6 +55,7 @@ class Chunks(dict):
     def __init__(self, tokenizer: str):
         ranks = byte_ranks(tokenizer)
         self.encode = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.added, self.added_ids = added_tokens(tokenizer)
 
     def __missing__(self, chunk: str) -> bytes:
         ids = array("I", self.encode(" " + chunk)).tobytes()
@@ -54,6 +66,15 @@ class Chunks(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        out, at = [], 0
+        for found in self.added.finditer(text) if self.added else ():
+            token = found[0] if found[0] in self.added_ids else found[0].strip()
+            out += [self.plain_ids(text[at:found.start()]), array("I", [self.added_ids[token]]).tobytes()]
+            at = found.end()
+        return b"".join([*out, self.plain_ids(text[at:])])
+
+    def plain_ids(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         first, *rest = CUT.split(text)
         return b"".join([array("I", self.encode(first)).tobytes(), *map(self.__getitem__, rest)])
 
@@ -89,56 +110,55 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
         run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
+Plan = list[tuple[list[int], int]]
+
+
 def _exact_fill(left: np.ndarray, gap: int, parts: int) -> list[int] | None:
-    """Up to ``parts`` available lengths, the largest first, that sum to ``gap``."""
-    if gap <= 0 or not parts:
-        return None
-    if left[gap] > 0:
-        return [gap]
-    if parts >= 2:
-        a = np.arange(gap - 1, (gap - 1) // 2, -1)
+    """``parts`` available lengths that sum to ``gap``, as even as possible: short pieces
+    are worth more in the gaps that remain."""
+    if parts == 1:
+        return [gap] if gap > 0 and left[gap] > 0 else None
+    if parts == 2:
+        a = np.arange((gap + 1) // 2, gap)
         good = a[(left[a] > 0) & (left[gap - a] > (a == gap - a))]
-        if len(good):
-            return [int(good[0]), gap - int(good[0])]
-    if parts >= 3:
-        for a in np.flatnonzero(left[:gap])[::-1]:
+        return [int(good[0]), gap - int(good[0])] if len(good) else None
+    for a in range(-(-gap // 3), gap - 1):
+        if left[a] > 0:
             left[a] -= 1
-            rest = _exact_fill(left, gap - int(a), 2)
+            rest = _exact_fill(left, gap - a, 2)
             left[a] += 1
-            if rest and len(rest) == 2:
-                return [int(a), *rest]
+            if rest:
+                return [a, *rest]
     return None
 
 
-def plan_sequences(counts: np.ndarray, size: int) -> list[tuple[list[int], int]]:
-    """Sequences as (lengths, how many such), using each length ``counts[length]`` times.
-    Exact fills can use up short pieces that the rest would need, so plans with fills of
-    up to three, two, one and no pieces are compared, and the one with the fewest
-    sequences is returned."""
-    return min((fill_exactly(counts, size, parts) for parts in (3, 2, 1, 0)), key=lambda plan: sum(times for _, times in plan))
-
-
-def fill_exactly(counts: np.ndarray, size: int, parts: int) -> list[tuple[list[int], int]]:
-    """From the longest on, a piece's gap is filled exactly by up to ``parts`` available
-    lengths, as often as they last; what then remains goes by best fit."""
+def exact_fills(counts: np.ndarray, size: int) -> Plan:
+    """Full sequences: from the longest piece on, its gap is filled by one available length,
+    then gaps that remain by pairs of lengths, then by triples, as often as they last."""
     left, plan = counts.astype(np.int64).copy(), []
-    rest = np.zeros_like(left)
-    for a in range(size, 0, -1):
-        while left[a] > 0:
-            left[a] -= 1
-            fill = [] if a == size else _exact_fill(left, size - a, parts)
-            left[a] += 1
-            if fill is None:
-                rest[a], left[a] = left[a], 0
-                break
-            lengths = [a, *fill]
-            times = min(int(left[x]) // lengths.count(x) for x in set(lengths))
-            for x in lengths:
-                left[x] -= times
-            plan.append((lengths, times))
-    gaps: dict[int, list[tuple[list[int], int]]] = {}
-    for a in np.flatnonzero(rest)[::-1].tolist():
-        n = int(rest[a])
+    if left[size]:
+        plan.append(([size], int(left[size])))
+    for parts in (1, 2, 3):
+        for a in range(size - 1, size // (parts + 1) - 1, -1):
+            while left[a] > 0:
+                left[a] -= 1
+                fill = _exact_fill(left, size - a, parts)
+                left[a] += 1
+                if fill is None:
+                    break
+                lengths = [a, *fill]
+                times = min(int(left[x]) // lengths.count(x) for x in set(lengths))
+                for x in lengths:
+                    left[x] -= times
+                plan.append((lengths, times))
+    return plan
+
+
+def best_fit(counts: np.ndarray, size: int) -> Plan:
+    """From the longest on, each piece goes where it leaves the smallest gap."""
+    gaps: dict[int, Plan] = {}
+    for a in np.flatnonzero(counts)[::-1].tolist():
+        n = int(counts[a])
         while n:
             gap = min((g for g, bins in gaps.items() if g >= a and bins), default=None)
             if gap is None:
@@ -153,7 +173,27 @@ def fill_exactly(counts: np.ndarray, size: int, parts: int) -> list[tuple[list[i
                     gaps[gap].append((lengths, have - times))
                 lengths, n, each = [*lengths, a], n - times, 1
             gaps.setdefault(gap - a * each, []).append((lengths, times))
-    return plan + [entry for bins in gaps.values() for entry in bins]
+    return [entry for bins in gaps.values() for entry in bins]
+
+
+def plan_sequences(counts: np.ndarray, size: int, trials: int = 16) -> Plan:
+    """Sequences as (lengths, how many such), using each length ``counts[length]`` times.
+
+    Exact fills come first and best fit packs the rest. Pairs and triples use up short
+    pieces that the rest may need, so they are taken in order, those without short pieces
+    first, up to the share (in steps of 1/``trials``) that gives the fewest sequences; of
+    equal shares the largest."""
+    fills = exact_fills(counts, size)
+    sure = [f for f in fills if len(f[0]) <= 2]
+    more = sorted((f for f in fills if len(f[0]) > 2), key=lambda f: -min(f[0]))
+    plans = []
+    for trial in range(trials, -1, -1):
+        taken, left = sure + more[:len(more) * trial // trials], counts.astype(np.int64).copy()
+        for lengths, times in taken:
+            for x in lengths:
+                left[x] -= times
+        plans.append(taken + best_fit(left, size))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
@@ -164,14 +204,15 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = salted.groupBy("length", "part").count().select(
         "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece"))
+    own = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32"))
     return salted.withColumn("own", own).join(offsets, ["length", "part"]).withColumn(
         "rank", F.col("before") + F.col("own") - 1).drop("own", "part", "before")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Every piece of :func:`token_pieces` with its ``sequence_id`` and ``offset`` there.
-    Sequences hold at most ``size`` tokens, without gaps; an empty table gives no rows."""
+    Sequences hold at most ``size`` tokens, without gaps; an empty table gives no rows.
+    Repeated and null ids are documents of their own."""
     pieces = stored(token_pieces(docs, tokenizer, size, end_id), "pieces")
     counts = np.zeros(size + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():

@@ -49,7 +49,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000) -> M
     """Fits the regression on at most about ``max_rows`` labelled documents (columns
     ``doc_id, text`` and ``doc_id, quality``). A fifth of them calibrates the
     probability. Without labels of both kinds the model keeps every text."""
-    return train_logistic(*labelled_sample(docs, labels, "quality", max_rows, lambda texts: dense(ngram_features(texts))))
+    x, y = labelled_sample(docs, labels, "quality", max_rows, lambda texts: dense(ngram_features(texts)))
+    return train_logistic(x, y) if len(set(y)) > 1 else Model(np.zeros(x.shape[1]), 40.0)
 
 
 def quality_report(docs: DataFrame, model: Model) -> DataFrame:

@@ -11,12 +11,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessellate.llm.text import distinct
 
 SHARD = "__shard"
+NO_ID = np.iinfo(np.int64).max - 1
 #: Keys that one task of a merge holds, about.
 BUCKET_KEYS = 1_000_000
 #: What a merge answers a shard: its keys that other shards have too ("shared"), that
@@ -28,10 +30,16 @@ REPLIES = f"{SHARD} long, round int, keys binary"
 
 
 def shard_documents(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """``docs`` with the column ``__shard``, and the number of shards."""
+    """``docs`` with the column ``__shard``, and the number of shards. The text takes part in
+    the hash, so that rows without an id, or with one that many share, spread out."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
-    return docs.withColumn(SHARD, F.pmod(F.xxhash64("doc_id"), F.lit(shards))), shards
+    return docs.withColumn(SHARD, F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))), shards
+
+
+def order_of(docs: pa.Table) -> np.ndarray:
+    """The ids as integers; a missing one counts as later than any other."""
+    return pc.fill_null(docs["doc_id"].cast(pa.int64()), NO_ID).to_numpy()
 
 
 def _planes(values: np.ndarray) -> bytes:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessellate.llm.shards import BLOCKS, BUCKET_KEYS, SHARD, first_documents, is_in, key_blocks, merge_keys, shard_documents, with_replies
+from tessellate.llm.shards import BLOCKS, BUCKET_KEYS, SHARD, first_documents, is_in, key_blocks, merge_keys, order_of, shard_documents, with_replies
 from tessellate.llm.text import SPACED, Words, covered, distinct, sums, texts_of, word_windows, words_of
 
 #: Every difference modulo 21 is one of two members.
@@ -36,7 +36,8 @@ def repeated_words(docs: DataFrame, window: int) -> DataFrame:
     if it lies in ``window`` consecutive words that also start in a document of smaller
     ``doc_id``; windows are judged on the whole input. ``kept`` has the other words,
     joined by single spaces. Null and empty texts have no words; rows with equal ``doc_id``
-    count as one document and keep a row each."""
+    count as one document and keep a row each. Rows without an id come after all others
+    and remove nothing from one another."""
     if window < 2 * PERIOD:
         raise ValueError(f"windows need at least {2 * PERIOD} words")
     sharded, shards = shard_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), SHARD_BYTES)
@@ -50,7 +51,7 @@ def repeated_words(docs: DataFrame, window: int) -> DataFrame:
 
     def send_windows(table: pa.Table, told: dict) -> pa.Table:
         words = words_of(texts_of(table["text"]), SPACED)
-        ids = table["doc_id"].to_numpy()
+        ids = order_of(table)
         at, keys = anchors(words, window)
         shared = at[is_in(keys, told.get(1))]
         first, keys = word_windows(words, window)
@@ -60,7 +61,7 @@ def repeated_words(docs: DataFrame, window: int) -> DataFrame:
         return key_blocks(table[SHARD][0].as_py(), 2, "before", keys, least, buckets)
 
     def remove(table: pa.Table, told: dict) -> pa.Table:
-        texts, ids = texts_of(table["text"]), table["doc_id"].to_numpy()
+        texts, ids = texts_of(table["text"]), order_of(table)
         words = words_of(texts, SPACED)
         first, keys = word_windows(words, window)
         own = ids[words.doc[first]]

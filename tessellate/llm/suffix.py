@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessellate.llm.shards import BLOCKS, BUCKET_KEYS, SHARD, first_documents, is_in, key_blocks, merge_keys, shard_documents, with_replies
+from tessellate.llm.shards import BLOCKS, BUCKET_KEYS, SHARD, first_documents, is_in, key_blocks, merge_keys, order_of, shard_documents, with_replies
 from tessellate.llm.text import BYTE_VALUE, CACHED, Texts, covered, distinct, mix, powers, prefix_hash, ranges, span_hash, sums, texts_of
 
 #: Below 2^21 bytes a group, a rank and a place fit into one 64-bit number to sort.
@@ -164,7 +164,7 @@ def _clean(docs: DataFrame, window: int, finish: Callable[[pa.Table, Texts, np.n
     def opened(table: pa.Table):
         texts = texts_of(table["text"])
         prefix = prefix_hash(texts.data, BYTE_VALUE)
-        return texts, table["doc_id"].to_numpy(), prefix, seed_runs(texts, prefix, window)
+        return texts, order_of(table), prefix, seed_runs(texts, prefix, window)
 
     def run_keys(prefix, runs: Runs) -> np.ndarray:
         return span_hash(prefix, runs.first, runs.end - 1 + window)
@@ -218,7 +218,8 @@ def repeated_bytes(docs: DataFrame, window: int) -> DataFrame:
     also starts in a document of smaller ``doc_id``; strings are judged on the whole
     input and never cross documents. ``kept`` holds the other bytes, which may be parts
     of characters. A null text counts as empty; rows with equal ``doc_id`` count as one
-    document and keep a row each."""
+    document and keep a row each. Rows without an id come after all others and remove
+    nothing from one another."""
     def finish(table: pa.Table, texts: Texts, gone: np.ndarray) -> pa.Table:
         starts = gone & ~np.append(False, gone[:-1])[:len(gone)]
         edges = texts.bounds[:-1][np.diff(texts.bounds) > 0]

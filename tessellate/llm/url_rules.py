@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessellate.llm.components import connected_components, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PARTS = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
+PARTS = r"(?s)\A.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 #: A canonical link, a redirect and the base of relative addresses in the head of a page; the address is taken from the tag.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REDIRECT = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
@@ -44,6 +44,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, PARTS, 2), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """The question mark and what follows it up to a hash; empty without any."""
+    return F.coalesce(F.regexp_extract(url, PARTS, 3), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """Struct ``rule, verdict`` of the longest rule that fits, null if none does; of
     equally long ones an allow rule wins."""
@@ -56,9 +61,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def address_key(url: Column) -> Column:
     """One spelling for the usual variants of an address: without scheme, ``www.`` or
-    ``m.``, query, fragment, a final ``.html`` and final slashes. Null without a host."""
+    ``m.``, fragment, a final ``.html`` of the path and its final slashes. The query stays,
+    since it may choose the page. Null without a host."""
     host = F.regexp_replace(host_of(url), r"\A(www|m)\.", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(\.html?)?/*\z", "")))
+    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(\.html?)?/*\z", ""),
+                                         F.regexp_replace(query_of(url), r"\A\?\z", "")))
 
 
 def _in_tag(html: Column, pattern: str, hint: str) -> Column:
@@ -66,19 +73,20 @@ def _in_tag(html: Column, pattern: str, hint: str) -> Column:
 
 
 def resolve(target: Column, page: Column) -> Column:
-    """The address that ``target`` means on a page, without its query: a whole address, or
+    """The address that ``target`` means on a page, without its fragment: a whole address, or
     one relative to the page's scheme, host, folder or own path."""
     site, path = F.concat(F.lit("http://"), host_of(page)), path_of(page)
     folder = F.concat(site, F.regexp_replace(path, r"[^/]*\z", ""))
     whole = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
         F.rlike(target, F.lit(r"\A[A-Za-z][A-Za-z0-9+.-]*:")), target).when(
         target.startswith("/"), F.concat(site, target)).when(
-        F.rlike(target, F.lit(r"\A[?#]")), F.concat(site, path)).otherwise(
+        target.startswith("?"), F.concat(site, path, target)).when(
+        target.startswith("#"), F.concat(site, path, query_of(page))).otherwise(
         F.concat(F.when(path == "", F.concat(site, F.lit("/"))).otherwise(folder), target))
     # "." stays in its folder and ".." leaves it, but never the host
     steps = F.aggregate(F.split(path_of(whole), "/"), F.array().cast("array<string>"), lambda done, step: F.when(
         step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
-    return F.when(host_of(whole) != "", F.concat(F.lit("http://"), host_of(whole), F.array_join(steps, "/")))
+    return F.when(host_of(whole) != "", F.concat(F.lit("http://"), host_of(whole), F.array_join(steps, "/"), query_of(whole)))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -86,7 +94,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     (``page_id, url, html``).
 
     A page under a rule gets the rule's verdict. Any other page is blocked if an alias
-    is blocked and none is allowed, else allowed. Pages without an address are allowed."""
+    is blocked and none is allowed, else allowed. Pages without an address are allowed.
+    Repeated pages are judged alike, and an empty table gives no rows."""
     url, html = F.col("url"), F.col("html")
     tags = pages.select("page_id", "url", _in_tag(html, BASE, "<base").alias("base"), _in_tag(html, CANONICAL, "canonical").alias("canonical"),
                         _in_tag(html, REDIRECT, "http-equiv").alias("redirect"))

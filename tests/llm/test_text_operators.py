@@ -163,6 +163,44 @@ def test_relative_targets_reach_the_page_they_name(spark):
     assert [got[i] for i in range(len(pages))] == [p[2] for p in pages]
 
 
+def test_the_query_of_an_address_names_another_page(spark):
+    rules = [url_rules.Rule("block", "com", "/de/")]
+    link = '<link rel="canonical" href="{0}">'
+    # made-up pages: (url, html, expected verdict)
+    pages = [("http://x.net/show?id=1", link.format("http://x.com/de/1"), "block"), ("http://x.net/show?id=2", "", "allow"),
+             ("http://www.x.net/show?id=1#top", "", "block"), ("http://x.net/show?", "", "block"),  # the same as the next, which links to id=1
+             ("http://x.net/show", link.format("?id=1"), "block"), ("http://x.com/de/1", "", "block")]
+    table = spark.createDataFrame([(i, *p[:2]) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_pages(table.union(table), rules).collect()}
+    assert [got[i] for i in range(len(pages))] == [p[2] for p in pages]
+
+
+def test_random_links_pass_verdicts_as_a_graph_search_does(spark):
+    rng = random.Random(6)
+    hosts = ["a.com", "b.org", "c.net", "d.net"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['de', 'fr', 'en'])}/{i}{rng.choice(['', '?p=1', '?p=2'])}" for i in range(150)]
+    links = [rng.choice(urls) if rng.random() < 0.5 else None for _ in urls]
+    rules = [url_rules.Rule("block", "com", "/de/"), url_rules.Rule("allow", "org")]
+    table = spark.createDataFrame([(i, u, to and f'<link rel="canonical" href="{to}">') for i, (u, to) in enumerate(zip(urls, links))],
+                                  "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_pages(table, rules).collect()}
+    near = {u: set() for u in urls}
+    for u, to in zip(urls, links):
+        if to:
+            near[u].add(to)
+            near[to].add(u)
+    own = {u: "allow" if ".org/" in u else "block" if ".com/de/" in u else None for u in urls}
+    for i, url in enumerate(urls):
+        seen, todo = {url}, [url]
+        while todo:
+            more = near[todo.pop()] - seen
+            seen |= more
+            todo += more
+        said = {own[u] for u in seen}
+        assert got[i] == (own[url] or ("block" if "block" in said and "allow" not in said else "allow"))
+    assert "block" in {got[i] for i, u in enumerate(urls) if own[u] is None}
+
+
 def overlap_by_loop(texts, items, length=10):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = {}
@@ -301,6 +339,8 @@ def test_plan_uses_every_piece_once_and_fills_exactly():
         for x in lengths:
             used[x] += times
     assert (used == counts).all()
+    exact = [len(lengths) for lengths, _ in plan if sum(lengths) == 100]
+    assert {2, 3} <= set(exact)
     assert sum(times for _, times in plan) <= best_fit(np.repeat(np.arange(101), counts).tolist(), 100)
     smooth = np.bincount(rng.integers(1, 101, 20000) // 2 + 1, minlength=101)
     assert sum(times for _, times in packing.plan_sequences(smooth, 100)) <= int((smooth * np.arange(101)).sum()) / 100 + 2
@@ -416,3 +456,12 @@ def test_repeated_strings_match_a_plain_loop(spark, monkeypatch, shard_bytes):
     whole = suffix.without_repeats(frame(spark, texts), 50)
     assert {r["doc_id"]: r["text"] for r in whole.collect()} == {i: w[3].decode("utf-8", "ignore") if texts[i] is not None else None for i, w in want.items()}
     assert whole.columns == ["doc_id", "text", "n_words"] and suffix.without_repeats(whole.where("false"), 50).count() == 0
+
+
+@pytest.mark.parametrize("clean", [substring.repeated_words, suffix.repeated_bytes])
+def test_rows_without_an_id_come_last(spark, clean):
+    passage, big = " ".join(f"w{i}" for i in range(60)), 2 ** 53
+    rows = [(None, passage), (1, passage), (None, passage), (big + 1, passage + " x"), (big, "y " + passage), (None, None)]
+    got = clean(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 50).collect()
+    removed = sorted((r["doc_id"] or 0, r["n_removed"] > 0) for r in got)
+    assert removed == [(0, False), (0, True), (0, True), (1, False), (big, True), (big + 1, True)]
