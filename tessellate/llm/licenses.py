@@ -18,9 +18,6 @@ LICENSES = [
     ("0BSD", "0bsd", ["0bsd"]),
     ("AFL-3.0", "academic free", ["academic free license( v(ersion)?)?( 3( 0)?)?"]),
     ("AGPL-3.0", "affero", ["(gnu )?affero general public license( v(ersion)?)?( 3( 0)?)?"]),
-    ("AGPL-3.0", "agpl", ["(gnu )?agpl( v?3( 0)?)?"]),
-    ("AGPL-3.0", "agplv3", ["(gnu )?agplv3( 0)?"]),
-    ("AGPL-3.0", "agpl3", ["(gnu )?agpl3( 0)?"]),
     ("Apache-1.1", "apache", ["apache( software)? license( version)? 1 1"]),
     ("Apache-2.0", "apache", ["apache( software)? license( v(ersion)?)?( ?v?2( 0)?)?", "apache 2( 0)?( license)?"]),
     ("APSL-2.0", "apple", ["apple public source license( version)?( 2( 0)?)?"]),
@@ -34,16 +31,6 @@ LICENSES = [
     ("BSL-1.0", "boost", ["boost software license( version)?( 1( 0)?)?"]),
     ("BUSL-1.1", "business source", ["business source license( version)?( 1 1)?"]),
     ("CC0-1.0", "cc0", ["(creative commons )?cc0( 1 0)?( universal)?"]),
-    ("CC-BY-4.0", "cc by", ["cc by( [1-4] [05])?"]),
-    ("CC-BY-4.0", "commons attribution", ["creative commons attribution( [1-4] [05])?( international)?( license)?"]),
-    ("CC-BY-NC-4.0", "cc by nc", ["cc by nc( [1-4] [05])?"]),
-    ("CC-BY-NC-4.0", "noncommercial", ["creative commons attribution noncommercial( [1-4] [05])?( international)?( license)?"]),
-    ("CC-BY-NC-ND-4.0", "cc by nc nd", ["cc by nc nd( [1-4] [05])?"]),
-    ("CC-BY-NC-SA-4.0", "cc by nc sa", ["cc by nc sa( [1-4] [05])?"]),
-    ("CC-BY-ND-4.0", "cc by nd", ["cc by nd( [1-4] [05])?"]),
-    ("CC-BY-ND-4.0", "noderivatives", ["creative commons attribution noderivatives( [1-4] [05])?( international)?( license)?"]),
-    ("CC-BY-SA-4.0", "cc by sa", ["cc by sa( [1-4] [05])?"]),
-    ("CC-BY-SA-4.0", "sharealike", ["creative commons attribution sharealike( [1-4] [05])?( international)?( license)?"]),
     ("CDDL-1.0", "common development", ["common development and distribution license( version)?( 1( 0)?)?"]),
     ("CDDL-1.0", "cddl", ["cddl( 1 0)?"]),
     ("CECILL-2.1", "cecill", ["cecill( free software license( agreement)?)?( v?2 1)?"]),
@@ -54,13 +41,10 @@ LICENSES = [
     ("EPL-2.0", "eclipse", ["eclipse public license( v(ersion)?)?( 2( 0)?)?"]),
     ("EUPL-1.2", "european", ["european union public licen[cs]e( v(ersion)?)?( 1 2)?"]),
     ("EUPL-1.2", "eupl", ["eupl( v?1 2)?"]),
-    ("GFDL-1.3", "documentation license", ["(gnu )?free documentation license( version)?( 1 [123])?"]),
     ("GPL-1.0", "general public license", ["(gnu )?general public license( v(ersion)?)? 1( 0)?"]),
     ("GPL-2.0", "general public", ["(gnu )?general public license( v(ersion)?)? ?v?2( 0)?( or( any)? later( version)?)?"]),
     ("GPL-3.0", "general public", ["(gnu )?general public license( v(ersion)?)? ?v?3( 0)?( or( any)? later( version)?)?"]),
     ("GPL", "general public license", ["(gnu )?general public license"]),
-    ("GPL-2.0", "gplv2", ["(gnu )?gplv2"]),
-    ("GPL-3.0", "gplv3", ["(gnu )?gplv3"]),
     ("GPL", "gpl", ["(gnu )?gpl( license)?"]),
     ("HPND", "historical", ["historical permission notice and disclaimer"]),
     ("IPL-1.0", "ibm", ["ibm public license( version)?( 1( 0)?)?"]),
@@ -74,7 +58,6 @@ LICENSES = [
     ("MIT-0", "mit", ["mit no attribution( license)?", "mit 0"]),
     ("MPL-1.1", "mozilla", ["mozilla public license( v(ersion)?)? 1 [01]"]),
     ("MPL-2.0", "mozilla", ["mozilla public license( v(ersion)?)?( 2( 0)?)?"]),
-    ("MPL-2.0", "mpl", ["mpl( v?2( 0)?)?"]),
     ("MS-PL", "microsoft", ["microsoft public license( ms pl)?"]),
     ("MS-RL", "microsoft", ["microsoft reciprocal license( ms rl)?"]),
     ("MulanPSL-2.0", "mulan", ["mulan permissive software license( v?2)?"]),
@@ -105,11 +88,49 @@ LICENSES = [
     ("Zlib", "altered", ["altered source versions must be plainly marked as such"]),
     ("Unlicense", "unencumbered", ["this is free and unencumbered software released into the public domain"]),
 ]
+#: Short names that a version may follow or join ("GPLv3", "GPL 3.0"), with their versions.
+SHORT_NAMES = {
+    "AGPL": ["1.0", "3.0"], "Apache": ["1.0", "1.1", "2.0"], "EPL": ["1.0", "2.0"], "GFDL": ["1.1", "1.2", "1.3"], "GPL": ["1.0", "2.0", "3.0"],
+    "LGPL": ["2.0", "2.1", "3.0"], "MPL": ["1.0", "1.1", "2.0"],
+}
+#: Creative Commons licences: short name, long name and a keyword of the long name.
+CREATIVE_COMMONS = {
+    "CC-BY": ("cc by", "creative commons attribution", "commons attribution"),
+    "CC-BY-NC": ("cc by nc", "(creative commons )?attribution noncommercial", "attribution noncommercial"),
+    "CC-BY-NC-ND": ("cc by nc nd", "(creative commons )?attribution noncommercial noderiv(ative)?s", "attribution noncommercial"),
+    "CC-BY-NC-SA": ("cc by nc sa", "(creative commons )?attribution noncommercial sharealike", "noncommercial sharealike"),
+    "CC-BY-ND": ("cc by nd", "(creative commons )?attribution noderiv(ative)?s", "attribution"),
+    "CC-BY-SA": ("cc by sa", "(creative commons )?attribution sharealike", "attribution sharealike"),
+}
+LATER = "( only| or( any)? later( version)?)?"
+
+
+def versioned() -> list[tuple[str, str, list[str]]]:
+    """Rules that take the version in their label from the text; a longer match, which has
+    the version, wins over the bare name."""
+    out = [("GFDL", "documentation license", ["(gnu )?free documentation license"]), ("AGPL", "agpl", ["(gnu )?agpl( license)?"]), ("MPL", "mpl", ["mpl"])]
+    for name, versions in SHORT_NAMES.items():
+        short = name.lower()
+        for version in versions:
+            major, minor = version.split(".")
+            number = f"{major}( 0)?" if minor == "0" else f"{major} {minor}"
+            out.append((f"{name}-{version}", short, [f"(gnu )?{short}( license)?( version)? v?{number}( license)?{LATER}"]))
+            out += [(f"{name}-{version}", short + join, [f"(gnu )?{short}{join}{number[1:]}( license)?{LATER}"]) for join in (major, "v" + major)]
+    out += [(f"GFDL-{v}", "documentation license", [f"(gnu )?free documentation license( v(ersion)?)? {v.replace('.', ' ')}{LATER}"]) for v in SHORT_NAMES["GFDL"]]
+    for name, (short, long, keyword) in CREATIVE_COMMONS.items():
+        out += [(name, short, [short]), (name, keyword, [f"{long}( international)?( license)?"])]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            number = version.replace(".", " ")
+            out += [(f"{name}-{version}", short, [f"{short} {number}"]), (f"{name}-{version}", keyword, [f"{long}( license)? {number}( international| unported)?( license)?"])]
+    return out
+
+
+LICENSES += versioned()
 GRANT = "((this|the) (work|software|code|file|text|program|document)( is| may be)? )?(licensed|released|distributed|available|published|provided)( for use)? under( the)?( terms of)?( the)? "
 #: Priority and score of the forms in which a name occurs.
 NAMED, GRANTED, IDENTIFIED = (1, 0.6), (2, 0.9), (3, 1.0)
 #: Beginnings of words, one of which every signature holds; other texts are not searched.
-GATE = (" (?:(un)?licen[sc]|[al]?gpl|spdx|0?bsd|cc by|cc0|creative commons|public domain|rights reserved|permi(ssion|tted)|apache 2|beer ?ware|cddl"
+GATE = (" (?:(un)?licen[sc]|[al]?gpl|spdx|0?bsd|cc by|cc0|creative commons|attribution (share|non|noderiv)|public domain|rights reserved|permi(ssion|tted)|apache v?[12]|apachev?[12]|apache version|gfdl|epl|beer ?ware|cddl"
         "|cecill|eupl|mpl|mulan|wtfpl|mit (0|no)|altered source|unencumbered)")
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

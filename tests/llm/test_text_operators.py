@@ -410,6 +410,19 @@ def test_joined_license_names_are_labelled(spark):
         (label, True) for label in ("AGPL-3.0", "AGPL-3.0", "0BSD", "Beerware", "Beerware", "MulanPSL-2.0", "GPL-2.0")]
 
 
+def test_labels_take_the_version_from_the_text(spark):
+    # made-up licence lines
+    want = {
+        "Licensed under LGPLv3": "LGPL-3.0", "LGPLv2.1": "LGPL-2.1", "GPL2": "GPL-2.0", "under MPLv2": "MPL-2.0", "Apache2 license": "Apache-2.0",
+        "CC BY 3.0": "CC-BY-3.0", "Attribution-ShareAlike 3.0": "CC-BY-SA-3.0", "Free Documentation License version 1.2": "GFDL-1.2",
+        "Licensed under GPL-3.0": "GPL-3.0", "GPL version 2 or any later version": "GPL-2.0", "GPL": "GPL", "CC BY-NC-SA 2.5": "CC-BY-NC-SA-2.5",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "CC-BY-NC-ND-3.0", "MPL 1.1": "MPL-1.1",
+        "Apache License, Version 2.0": "Apache-2.0,apache",
+    }
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(frame(spark, list(want))).collect()}
+    assert {text: got[i] for i, text in enumerate(want)} == want
+
+
 def removed_by_loop(texts, window):
     """Texts as lists of words or bytes: which places lie in a window of an earlier text."""
     first = {}
