@@ -3,7 +3,7 @@ positional address splits and code recoding."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessellate.functions import split_first, split_from_right
@@ -65,6 +65,15 @@ def split_parts_from_right(df: DataFrame, col: str, into: tuple[str, ...], dots_
     return df.withColumns(dict(zip(into, parts)))
 
 
+def update_columns(df: DataFrame, values: dict[str, Column], where: Column | None = None) -> DataFrame:
+    """Set several columns at once. Every value sees the row as it was before, so two columns can
+    swap. Rows for which ``where`` is false or NULL keep what they had; a column that is new is NULL there."""
+    if where is not None:
+        values = {name: F.when(where, value).otherwise(F.col(name) if name in df.columns else F.lit(None))
+                  for name, value in values.items()}
+    return df.withColumns(values)
+
+
 def recode(df: DataFrame, col: str, mapping: dict[str, str]) -> DataFrame:
     """Exact-text recoding; values not in ``mapping`` (and NULL) pass unchanged."""
     expr = F.col(col)

@@ -9,7 +9,9 @@ separate reports for previewing each step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessellate.functions import split_first, split_from_right
 from tessellate.operators import cleaning as cl
 from tessellate.operators import relational as rel
 from tessellate.session import output_path
@@ -108,12 +110,13 @@ CLEANED_COLUMNS = ["unique_id", "parcel_id", "land_use", "property_address", "sa
 
 
 def clean_property_sales(sales: DataFrame) -> DataFrame:
-    """All cleaning steps before duplicate removal, in order: date, address fill,
-    property split, owner split, vacancy recode."""
-    df = cl.standardize_date(sales, "sale_date", "sale_date_converted")
-    df = cl.fill_from_siblings(df, "parcel_id", "property_address")
-    df = cl.split_at_first(df, "property_address", ("property_split_address", "property_split_city"))
-    df = cl.split_parts_from_right(df, "owner_address", OWNER_PARTS)
+    """All cleaning steps before duplicate removal: the address fill, then the date and both
+    address splits, set together, and the vacancy words."""
+    df = cl.fill_from_siblings(sales, "parcel_id", "property_address")
+    street, city = split_first("property_address")
+    owner = dict(zip(OWNER_PARTS, split_from_right("owner_address", len(OWNER_PARTS))))
+    df = cl.update_columns(df, {"sale_date_converted": F.to_date("sale_date"), "property_split_address": street,
+                                "property_split_city": city, **owner})
     return cl.recode(df, "sold_as_vacant", VACANCY_CODES).select(*CLEANED_COLUMNS)
 
 
