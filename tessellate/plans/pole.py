@@ -7,11 +7,12 @@ the shared folder; scoring jobs apply them to every logged transition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.operators import q_network as qn
 from tessellate.operators import tabular_rl as trl
+from tessellate.operators.grouped_logistic import fit_grouped_logistic
 from tessellate.session import output_path
 from tessellate.sources import scan_table
 
@@ -110,3 +111,37 @@ POLE_EVALUATION_CURVE_SQL = _TRANSITIONS_CTE + """, episodes AS (
 SELECT agent_id, CAST(floor(train_before / 50) AS BIGINT) AS checkpoint, count(*) AS n_eval_episodes,
        avg(total_reward) AS mean_return
 FROM ordered WHERE phase = 'eval' GROUP BY 1, 2"""
+
+
+OBS_SIZE = 4
+
+
+def importance_weights(steps: DataFrame, lam: float = 0.001) -> DataFrame:
+    """How likely each training step's action was under its agent's training and evaluation
+    policies, and their ratio, which lets one policy be judged by the other's steps.
+
+    The log holds no such chances, so each agent's policy of each phase is a ridge logistic model
+    of its actions by what it observed. Steps whose ``obs`` is not four finite numbers, or whose
+    action is not 0 or 1, are left out. Without evaluation steps the target chance is NULL.
+    """
+    finite = F.forall("obs", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    z = {"z0": F.lit(1.0), **{f"z{i + 1}": F.get("obs", F.lit(i)).cast("double") for i in range(OBS_SIZE)}}
+    usable = (steps.where((F.size("obs") == OBS_SIZE) & finite & F.col("action").isin(0, 1) & F.col("phase").isin("train", "eval"))
+              .select("episode_id", "step", "agent_id", "phase", "action", *[c.alias(n) for n, c in z.items()]))
+    models = fit_grouped_logistic(usable, ["agent_id", "phase"], list(z), "action", lam)
+    policies = models.groupBy("agent_id").agg(
+        *[F.max(F.when(F.col("phase") == phase, F.col("weights"))).alias(phase) for phase in ("train", "eval")])
+
+    def chance(phase: str) -> Column:
+        score = sum((F.col(n) * F.col(phase)[i] for i, n in enumerate(z)), F.lit(0.0))
+        return 1 / (1 + F.exp(F.when(F.col("action") == 1, -score).otherwise(score)))
+
+    return (usable.where("phase = 'train'").drop("phase").join(policies, "agent_id", "left")
+            .withColumns({"behaviour_probability": chance("train"), "target_probability": chance("eval")})
+            .select("episode_id", "step", "agent_id", "action", "behaviour_probability", "target_probability",
+                    (F.col("target_probability") / F.col("behaviour_probability")).alias("importance_weight")))
+
+
+def pole_importance_weights(spark: SparkSession, base_dir: str, lam: float = 0.001) -> DataFrame:
+    """Importance weights of every logged training step."""
+    return importance_weights(_transitions(spark, base_dir), lam)
