@@ -242,3 +242,15 @@ def test_quadratic_study_shape(spark, sf01):
     assert len(s) == 4 * 5 and s.n_runs.eq(6).all()
     study = optim.logistic_optimizer_study(spark, sf01, steps=(1e-3,), replicates=2, epochs=2).toPandas()
     assert len(study) == 4 * 2 * 2 and study.error_db.notna().all()
+
+
+def test_paths_hold_the_order_of_one_run_at_a_time():
+    import tracemalloc
+    n, runs = 200_000, 12
+    rng = np.random.default_rng(4)
+    obj = fs.Logistic(rng.normal(size=(n, 2)), np.where(rng.random(n) < 0.5, -1.0, 1.0))
+    tracemalloc.start()
+    fs.follow_paths(obj, "reshuffle", np.full((runs, 1), 1e-5), 1, [[r] for r in range(runs)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < runs * n * 8 / 2
