@@ -43,8 +43,7 @@ def update_agent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         states, actions, q, logged_us, episode_id, step = state.get
         saved = pd.DataFrame({"agent_id": key[0], "state": states, "action": actions, "q": q,
                               "last_logged_at": pd.Timestamp(logged_us, unit="us"), "last_episode_id": episode_id, "last_step": step})
-    rows = pd.concat(list(batches)).drop_duplicates(["episode_id", "step"])
-    table = trl.replay_agent(rows, saved, False, trl.ALPHA, trl.GAMMA, trl.N_ACTIONS)
+    table = trl.replay_agent(pd.concat(list(batches), ignore_index=True), saved, False, trl.ALPHA, trl.GAMMA, trl.N_ACTIONS)
     if len(table):
         at = table.iloc[0]
         state.update((table["state"].tolist(), table["action"].tolist(), table["q"].tolist(),
@@ -56,7 +55,8 @@ def start_q_stream(steps: DataFrame, table_dir: str, checkpoint: str, available_
                    processing_time: str | None = None) -> StreamingQuery:
     """Learn from ``steps`` and append every changed table to ``table_dir``."""
     trl.empty_tables(steps.sparkSession).write.mode("ignore").parquet(table_dir)  # readable before the first batch
-    tables = (steps.where(F.col("phase") == F.lit("train")).groupBy("agent_id")
+    used = ["agent_id", *trl.ORDER, "state", "action", "reward", "next_state", "done"]  # an agent's task holds its new rows
+    tables = (steps.where(F.col("phase") == F.lit("train")).select(*used).groupBy("agent_id")
               .applyInPandasWithState(update_agent, trl.TABLE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
     writer = (tables.writeStream.format("parquet").outputMode("append")
               .option("path", table_dir).option("checkpointLocation", checkpoint))

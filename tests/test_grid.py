@@ -2,6 +2,7 @@ import tempfile
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -209,3 +210,22 @@ def test_policy_values_satisfy_their_equations(spark, odd):
     for state in range(48):
         options = [worth(state, a, best) for a in range(4) if (state, a) in outcomes]
         assert best[state] == pytest.approx(max(options, default=0.0), abs=1e-6)
+
+
+def test_replay_applies_copies_of_a_row_once():
+    from tessellate.operators import tabular_rl as trl
+    row = {"agent_id": 1, "logged_at": pd.Timestamp("2021-03-03"), "episode_id": 5, "step": 0, "state": 3, "action": 2,
+           "reward": 1.0, "next_state": 4, "done": True}
+    table = trl.replay_agent(pd.DataFrame([row, row, row | {"step": 1}]), pd.DataFrame(), False, 0.1, 0.9, 4)
+    assert table["q"].tolist() == pytest.approx([0.19]) and table["last_step"].tolist() == [1]
+
+
+def test_tasks_of_a_long_log_take_a_bounded_share(spark, odd, monkeypatch):
+    from tessellate.operators import tabular_rl as trl
+    steps = spark.read.parquet(f"{odd}/grid_steps.parquet").where("phase = 'train'")
+    n = steps.count()
+    monkeypatch.setattr(trl, "ROWS_PER_TASK", n // 40)
+    dealt = trl.dedupe_steps(steps)
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n / 8
+    out = trl.learn_in_chunks(dealt, tempfile.mkdtemp(prefix="chunks-"))
+    _assert_tables(_as_dict(trl.q_values(out)), _brute_force(_train_rows(odd)))
