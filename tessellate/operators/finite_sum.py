@@ -42,6 +42,8 @@ METHODS = SCHEMES + ("debiased",)
 METHOD_CODES = {m: i + 1 for i, m in enumerate(METHODS)}
 SHARDS = 8
 ROWS_PER_SHARD = 1_000_000
+#: Parts of a visit order that are followed side by side.
+STRETCHES = 64
 
 
 def step_size(step, epoch: int) -> float:
@@ -263,8 +265,47 @@ class Quadratic:
         q = columns["q"]
         return cls(columns["a"].reshape(len(q), q.shape[1], -1), q)
 
+    def block(self, alpha: float) -> int:
+        """25 times the number of runs from which it is quicker to visit term by term, all runs at once."""
+        return 200
+
+    def walk(self, x: np.ndarray, order: np.ndarray, alpha: float, curve: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
+        """One run's point after visiting the terms of ``order``, and with ``curve`` the sums of
+        H_i and H_i g_i / 2 over the visits.
+
+        A visit is an affine map of the point. The order is cut into stretches, whose visits are
+        multiplied up side by side; the point then passes through one map for each stretch. The
+        result is that of the plain loop, with a fraction of its steps."""
+        d, n = self.d, min(STRETCHES, math.isqrt(len(order)))
+        side = order[:len(order) // n * n].reshape(n, -1)
+        maps = np.tile(np.eye(d, d + 1), (len(side), 1, 1))  # the last column is what is added
+        for idx in side.T:
+            maps -= 2 * alpha * (self.a[idx] @ maps)
+            maps[:, :, d] -= alpha * self.q[idx]
+        starts = []
+        for one in maps:
+            starts.append(x)
+            x = one[:, :d] @ x + one[:, d]
+        hess, bias = (np.zeros((d, d)), np.zeros(d)) if curve else (None, None)
+
+        def visit(points: np.ndarray, idx: np.ndarray) -> np.ndarray:
+            g = self.grad(points, idx)
+            if curve:
+                h = self.hess(points, idx)
+                hess[:] += h.sum(0)
+                bias[:] += (h @ g[:, :, None]).sum(0)[:, 0] / 2
+            return points - alpha * g
+
+        if curve:
+            points = np.stack(starts)
+            for idx in side.T:
+                points = visit(points, idx)
+        for i in order[side.size:]:
+            x = visit(x[None], np.array([i]))[0]
+        return x, hess, bias
+
     def grad(self, x, idx):
-        return 2.0 * np.einsum("rij,rj->ri", self.a[idx], x) + self.q[idx]
+        return 2.0 * (self.a[idx] @ x[:, :, None])[:, :, 0] + self.q[idx]
 
     def hess(self, x, idx):
         return 2.0 * self.a[idx]

@@ -115,6 +115,24 @@ def test_settling_blocks_of_visits_equals_the_plain_loop(scheme, debias, monkeyp
     assert not debias or np.allclose(fast[-1][3], plain[-1][3], rtol=1e-8)
 
 
+@pytest.mark.parametrize("scheme, debias", [("replacement", False), ("flipflop", False), ("reshuffle", True)])
+def test_stretches_of_a_quadratic_path_equal_the_plain_loop(scheme, debias, monkeypatch):
+    rng = np.random.default_rng(6)
+    half, q = rng.normal(size=(1010, 3, 3)), rng.normal(size=(1010, 3))
+    steps = np.array([[0.05, 0.02, 0.01]])
+    visits = []
+    grad = fs.Quadratic.grad
+    monkeypatch.setattr(fs.Quadratic, "grad", lambda self, x, idx: visits.append(1) or grad(self, x, idx))
+    obj = fs.Quadratic(half @ half.transpose(0, 2, 1), q)
+    fast = fs.follow_paths(obj, scheme, steps, 3, [[1]], debias)
+    assert len(visits) < 300  # not one after another
+    monkeypatch.delattr(fs.Quadratic, "walk")
+    plain = fs.follow_paths(obj, scheme, steps, 3, [[1]], debias)
+    for a, b in zip(fast, plain):
+        assert np.allclose(a[1], b[1], rtol=1e-11) and np.allclose(a[2], b[2], rtol=1e-11)
+    assert not debias or np.allclose(fast[-1][3], plain[-1][3], rtol=1e-11)
+
+
 def test_a_caller_supplies_objective_and_step(spark):
     class Distance:
         """Sum of half squared distances to the points, minimal at their mean."""
