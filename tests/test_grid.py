@@ -229,3 +229,11 @@ def test_tasks_of_a_long_log_take_a_bounded_share(spark, odd, monkeypatch):
     assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n / 8
     out = trl.learn_in_chunks(dealt, tempfile.mkdtemp(prefix="chunks-"))
     _assert_tables(_as_dict(trl.q_values(out)), _brute_force(_train_rows(odd)))
+
+
+def test_chunks_of_many_agents_stay_small(spark):
+    from tessellate.operators import tabular_rl as trl
+    rows = spark.range(6000).selectExpr("id % 500 AS agent_id", "timestamp_ntz'2021-03-01' + make_dt_interval(0, 0, int(id div 500)) AS logged_at")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # 12 minutes with one row of each agent; a chunk may take 200 rows a task
+    assert len(trl.chunk_bounds(rows, 200)) == -(-12 // (200 * tasks // 500)) - 1 > 0
