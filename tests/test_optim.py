@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -272,3 +274,9 @@ def test_paths_hold_the_order_of_one_run_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < runs * n * 8 / 2
+
+
+def test_runs_are_dealt_to_every_core():
+    for cores, blocks in ((1, 4), (8, 8), (12, 12), (13, 16)):
+        session = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores))
+        assert optim.blocks_of_runs(session, 4) == blocks
