@@ -237,3 +237,28 @@ def test_chunks_of_many_agents_stay_small(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # 12 minutes with one row of each agent; a chunk may take 200 rows a task
     assert len(trl.chunk_bounds(rows, 200)) == -(-12 // (200 * tasks // 500)) - 1 > 0
+
+
+def test_a_long_log_is_replayed_batch_by_batch():
+    from tessellate.operators import tabular_rl as trl
+    rng = np.random.default_rng(5)
+    log = pd.DataFrame({"agent_id": np.repeat([1, 2], 40), "logged_at": pd.Timestamp("2021-03-01") + pd.to_timedelta(np.tile(np.arange(40), 2), unit="s"),
+                        "episode_id": 1, "step": np.tile(np.arange(40), 2), "state": rng.integers(0, 5, 80), "action": rng.integers(0, 4, 80),
+                        "reward": -rng.random(80), "next_state": rng.integers(0, 5, 80), "done": rng.random(80) < 0.1, "next_action": None, "saved": False})
+    # agent 1 resumes from one saved cell, whose position is that of its tenth step
+    cell = log.iloc[[9]].assign(state=3, action=2, reward=-7.0, saved=True)
+    rows, read = pd.concat([cell, log], ignore_index=True), []
+
+    def batches():
+        for at in range(0, len(rows), 7):
+            read.append(at)
+            yield rows.iloc[at:at + 7]
+
+    tables = trl.replay_sorted(batches(), False, 0.1, 0.9, 4)
+    first = next(tables)
+    assert len(read) == 6  # the other agent's later rows are still to come
+    saved = pd.DataFrame({"agent_id": [1], "state": [3], "action": [2], "q": [-7.0], "last_logged_at": cell["logged_at"].to_numpy(),
+                          "last_episode_id": [1], "last_step": [9]})
+    for got, agent, start in ((first, 1, saved), (next(tables), 2, pd.DataFrame())):
+        pd.testing.assert_frame_equal(got, trl.replay_agent(log[log["agent_id"] == agent], start, False, 0.1, 0.9, 4), check_dtype=False)
+    assert next(tables, None) is None
