@@ -9,6 +9,8 @@ nor repeats output.
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,14 +38,61 @@ def step_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return stream_table(spark, source, STEP_SCHEMA, max_files_per_trigger)
 
 
+#: Rows sorted at once, and rows of a stored block.
+RUN_ROWS, BLOCK_ROWS = 500_000, 10_000
+
+
+def in_logged_order(batches: Iterator[pd.DataFrame], run_rows: int = RUN_ROWS, block_rows: int = BLOCK_ROWS) -> Iterator[pd.DataFrame]:
+    """The rows in parts, each later in logged order than the one before; a part itself is not
+    sorted. Up to ``run_rows`` rows are one part. More are sorted in runs, which wait in a
+    temporary file of the task and are merged block by block."""
+    held, runs, newest = [], [], {}
+    with tempfile.TemporaryFile() as file:
+        def store() -> None:
+            rows, places = pd.concat(held, ignore_index=True).sort_values(trl.ORDER), []
+            for at in range(0, len(rows), block_rows):
+                places.append(file.tell())
+                pickle.dump(rows.iloc[at:at + block_rows], file)
+            runs.append(iter(places))
+            held.clear()
+
+        def read(run: int) -> list[pd.DataFrame]:
+            place = next(runs[run], None)
+            if place is None:
+                del newest[run]
+                return []
+            file.seek(place)
+            rows = pickle.load(file)
+            newest[run] = rows["logged_at"].iloc[-1]
+            return [rows]
+
+        for batch in batches:
+            if sum(map(len, held)) + len(batch) > run_rows and held:
+                store()
+            held.append(batch)
+        if not runs:
+            yield pd.concat(held, ignore_index=True)
+            return
+        store()
+        waiting = pd.concat([rows for run in range(len(runs)) for rows in read(run)])
+        while newest:
+            run = min(newest, key=newest.get)  # its unread rows are the earliest that may still come
+            ready = waiting["logged_at"] < newest[run]
+            if ready.any():
+                yield waiting[ready]
+            waiting = pd.concat([waiting[~ready], *read(run)])
+        yield waiting
+
+
 def update_agent(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one agent's new rows to the table in its state and return the new table."""
-    saved = pd.DataFrame()
+    table = pd.DataFrame()
     if state.exists:
         states, actions, q, logged_us, episode_id, step = state.get
-        saved = pd.DataFrame({"agent_id": key[0], "state": states, "action": actions, "q": q,
+        table = pd.DataFrame({"agent_id": key[0], "state": states, "action": actions, "q": q,
                               "last_logged_at": pd.Timestamp(logged_us, unit="us"), "last_episode_id": episode_id, "last_step": step})
-    table = trl.replay_agent(pd.concat(list(batches), ignore_index=True), saved, False, trl.ALPHA, trl.GAMMA, trl.N_ACTIONS)
+    for rows in in_logged_order(batches):
+        table = trl.replay_agent(rows, table, False, trl.ALPHA, trl.GAMMA, trl.N_ACTIONS)
     if len(table):
         at = table.iloc[0]
         state.update((table["state"].tolist(), table["action"].tolist(), table["q"].tolist(),
@@ -55,7 +104,7 @@ def start_q_stream(steps: DataFrame, table_dir: str, checkpoint: str, available_
                    processing_time: str | None = None) -> StreamingQuery:
     """Learn from ``steps`` and append every changed table to ``table_dir``."""
     trl.empty_tables(steps.sparkSession).write.mode("ignore").parquet(table_dir)  # readable before the first batch
-    used = ["agent_id", *trl.ORDER, "state", "action", "reward", "next_state", "done"]  # an agent's task holds its new rows
+    used = ["agent_id", *trl.ORDER, "state", "action", "reward", "next_state", "done"]
     tables = (steps.where(F.col("phase") == F.lit("train")).select(*used).groupBy("agent_id")
               .applyInPandasWithState(update_agent, trl.TABLE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
     writer = (tables.writeStream.format("parquet").outputMode("append")

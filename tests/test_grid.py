@@ -262,3 +262,15 @@ def test_a_long_log_is_replayed_batch_by_batch():
     for got, agent, start in ((first, 1, saved), (next(tables), 2, pd.DataFrame())):
         pd.testing.assert_frame_equal(got, trl.replay_agent(log[log["agent_id"] == agent], start, False, 0.1, 0.9, 4), check_dtype=False)
     assert next(tables, None) is None
+
+
+def test_a_stream_sorts_a_long_batch_in_parts():
+    rng = np.random.default_rng(3)
+    log = pd.DataFrame({"logged_at": pd.Timestamp("2021-03-01") + pd.to_timedelta(rng.integers(0, 200, 1000), unit="s"),
+                        "episode_id": rng.integers(0, 50, 1000), "step": np.arange(1000)})
+    parts = list(q_stream.in_logged_order((log.iloc[at:at + 30] for at in range(0, 1000, 30)), 100, 10))
+    assert max(map(len, parts)) < 250
+    for earlier, later in zip(parts, parts[1:]):
+        assert earlier["logged_at"].max() < later["logged_at"].min()
+    order = ["logged_at", "episode_id", "step"]
+    pd.testing.assert_frame_equal(pd.concat(parts).sort_values(order, ignore_index=True), log.sort_values(order, ignore_index=True))
