@@ -3,9 +3,11 @@ from types import SimpleNamespace
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tessellate.operators import finite_sum as fs
+from tessellate.operators.relational import spread_groups
 from tessellate.plans import optim
 from tests.oracle import assert_same
 
@@ -280,3 +282,58 @@ def test_runs_are_dealt_to_every_core():
     for cores, blocks in ((1, 4), (8, 8), (12, 12), (13, 16)):
         session = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores))
         assert optim.blocks_of_runs(session, 4) == blocks
+
+
+def test_parts_of_a_long_path_follow_the_whole_path():
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(400, 3)), np.where(rng.random(400) < 0.5, -1.0, 1.0)
+    steps = np.full(200, 0.02)
+    parts = fs.epoch_parts(steps, len(x), fs.LAMBDA, 3)
+    assert [p[1] for p in parts[1:]] == [p[2] + 1 for p in parts[:-1]] and len(parts) == 3
+    assert (parts[0][:2], parts[-1][2]) == ((1, 1), 200) and max(last - begin for begin, _, last in parts) < 100
+    assert fs.epoch_parts(steps, 10, fs.LAMBDA, 3) == [(1, 1, 200)]  # its start never fades
+    obj = fs.Logistic(x, y)
+    for scheme in fs.SCHEMES:
+        whole = fs.follow_paths(obj, scheme, steps[None], 200, [[3]], restart=True)
+        for begin, first, last in parts:
+            part = fs.follow_paths(obj, scheme, steps[None, :last], last, [[3]], first=begin, restart=True)
+            for (k, point, *_), (epoch, expected, *_) in zip(part[first - begin:], whole[first - 1:last], strict=True):
+                assert k == epoch and np.allclose(point, expected, rtol=0, atol=1e-11)
+
+
+def test_curves_of_a_path_in_parts_are_those_of_the_whole_path(spark):
+    rng = np.random.default_rng(9)
+    rows = spark.createDataFrame([(i, v.tolist(), 1 - 2 * (i % 2)) for i, v in enumerate(rng.normal(size=(300, 2)))],
+                                 "point_id bigint, x array<double>, label int")
+    runs = pd.DataFrame([("flipflop", 1, 0.02), ("debiased", 1, 0.02)], columns=["method", "run", "step"])
+    # the second plan begins its last part at the start, so it follows all visits twice
+    one, two = (fs.train_paths(rows, "logistic", runs, 80, 1, 1, 2, parts=parts).toPandas().sort_values(["method", "epoch"])
+                for parts in ([(1, 1, 60), (31, 61, 80)], [(1, 1, 2), (1, 3, 80)]))
+    assert len(one) == len(two) == 160
+    for col in ("params", "avg_params"):
+        assert np.allclose(np.stack(one[col]), np.stack(two[col]), rtol=0, atol=1e-9)
+    ends = np.stack(two[two.method == "flipflop"]["params"])
+    assert np.allclose(np.stack(two[two.method == "flipflop"]["avg_params"])[-1], ends.mean(0))
+    assert np.allclose(*(d.corrected.dropna().iloc[0] for d in (one, two)), atol=1e-9) and one.corrected.notna().sum() == 1
+
+
+def test_groups_of_long_work_do_not_share_a_task(spark):
+    for groups in (4, 7, 8):
+        rows = spark.range(0, 20_000, 1, 4).selectExpr("id", f"explode(sequence(0, {groups - 1})) AS block")
+        dealt = spread_groups(rows, ["block"], groups).selectExpr("block", "spark_partition_id() AS task").distinct()
+        assert dealt.groupBy("task").count().where("count > 1").count() == 0
+
+
+def test_a_task_holds_its_rows_once():
+    import tracemalloc
+    n, d = 200_000, 10
+    flat = pa.array(np.random.default_rng(2).normal(size=n * d))
+    x = pa.ListArray.from_arrays(pa.array(np.arange(0, n * d + 1, d, dtype=np.int32)), flat)
+    table = pa.table({"x": pa.chunked_array([x[i:i + 10_000] for i in range(0, n, 10_000)]), "label": np.ones(n, dtype=np.int32)})
+    order = np.arange(n)[::-1].copy()
+    tracemalloc.start()
+    obj = fs.Logistic.of(fs._in_order(table, ("x", "label"), order))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * n * d * 8
+    assert np.array_equal(obj.away[0], -flat.to_numpy()[-d:])
